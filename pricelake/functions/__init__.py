@@ -3,6 +3,8 @@
 from pricelake.functions.quotes import (
     alert_line,
     failure_error_json,
+    field_text,
+    is_text,
     gold_change,
     iso_stamp,
     normalize_symbol,
@@ -13,6 +15,8 @@ from pricelake.functions.quotes import (
     price_exact,
     quote_fields,
     quote_time_fallback,
+    reaches_threshold,
+    reject_reason,
     run_id,
     split_asset_list,
 )
@@ -20,6 +24,8 @@ from pricelake.functions.quotes import (
 __all__ = [
     "alert_line",
     "failure_error_json",
+    "field_text",
+    "is_text",
     "gold_change",
     "iso_stamp",
     "normalize_symbol",
@@ -30,6 +36,8 @@ __all__ = [
     "price_exact",
     "quote_fields",
     "quote_time_fallback",
+    "reaches_threshold",
+    "reject_reason",
     "run_id",
     "split_asset_list",
 ]

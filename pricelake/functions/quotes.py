@@ -9,37 +9,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.schemas import CHANGE, PRICE, QUOTE_FIELDS
+from pricelake.schemas import CHANGE, PRICE, QUOTE_FIELDS, THRESHOLD
 
 
 def quote_fields(item: Column) -> Column:
-    """Parse a quote item's JSON text into the struct of fields jobs read.
+    """Parse a quote item's JSON text into a struct of variant fields.
 
-    Every field is read as text: a JSON number yields its digits, a string its
-    value, so typing happens afterwards with ``try_cast`` and never nulls the
-    whole record.  Fields no job reads (``notes``, ``tags``) are skipped by the
-    streaming JSON parser without being materialised.
+    A field absent from the item is a SQL null; an explicit JSON null is a
+    variant null (``is_variant_null``).  Text that is not a JSON object gives
+    a struct of nulls.
     """
     return F.from_json(item, QUOTE_FIELDS)
 
 
+def field_text(v: Column) -> Column:
+    """A variant field as text: a string's value, a number's digits."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def is_text(v: Column) -> Column:
+    """True when the field is present and a JSON string (not a number)."""
+    return F.coalesce(v.isNotNull() & (F.schema_of_variant(v) == F.lit("STRING")), F.lit(False))
+
+
 def normalize_symbol(symbol: Column) -> Column:
     """Upper-case by Unicode rules, keeping white space ('aur ' -> 'AUR ')."""
     return F.upper(symbol)
 
 
-def price_double(text: Column) -> Column:
+def price_double(v: Column) -> Column:
     """A JSON number or numeric text as a double; anything else is null."""
-    return text.try_cast("double")
+    return field_text(v).try_cast("double")
 
 
-def price_exact(value: Column) -> Column:
+def price_exact(v: Column) -> Column:
     """The exact decimal of a price, rounded half up to 12 places.
 
-    ``value`` may be numeric text or a variant; values of 10^12 or more do
-    not fit and give null.
+    A JSON number or numeric text; values of 10^12 or more do not fit and,
+    like junk text, give null.
     """
-    return value.try_cast(PRICE)
+    return field_text(v).try_cast(PRICE)
 
 
 def parse_quote_time(text: Column) -> Column:
@@ -96,20 +105,45 @@ def split_asset_list(text: Column) -> Column:
     return F.filter(parts, lambda s: s != F.lit(""))
 
 
-def quote_time_fallback(item_variant: Column, now_iso: Column) -> tuple[Column, Column]:
+def quote_time_fallback(last_updated: Column, now_iso: Column) -> tuple[Column, Column]:
     """Operational time text and date of a quote.
 
     A missing ``last_updated`` key falls back to the processing time; an
-    explicit JSON null stays null.  The date is the first ten characters of the
-    text, whatever offset it carries.
+    explicit JSON null stays null.  The date is the first ten characters of
+    the text, whatever offset it carries.
     """
-    raw = F.try_variant_get(item_variant, "$.last_updated", "variant")
-    present = raw.isNotNull()
-    text = F.when(present & ~F.is_variant_null(raw), F.try_variant_get(raw, "$", "string"))
-    stamp = F.when(~present, now_iso).otherwise(text)
+    stamp = F.when(last_updated.isNull(), now_iso).otherwise(field_text(last_updated))
     return stamp, F.substring(stamp, 1, 10)
 
 
+def reject_reason(q: Column) -> Column:
+    """First check a quote fails on the operational path, or null.
+
+    Checks in order: symbol, id, price (a number or numeric text below
+    10^12), name, and an explicit null ``last_updated`` (an absent key
+    passes).  Non-string symbols, ids and names count as missing.
+    """
+    return (
+        F.when(~is_text(q["symbol"]), F.lit("missing_symbol"))
+        .when(~is_text(q["id"]), F.lit("missing_id"))
+        .when(price_exact(q["current_price"]).isNull(), F.lit("bad_price"))
+        .when(~is_text(q["name"]), F.lit("missing_name"))
+        .when(F.coalesce(F.is_variant_null(q["last_updated"]), F.lit(False)), F.lit("null_last_updated"))
+    )
+
+
+def reaches_threshold(price: Column, previous: Column, threshold: Column) -> Column:
+    """True when |price - previous| * 100 >= threshold * |previous|.
+
+    Tested exactly in decimal, so 3.00 -> 3.15 reaches 5 although the double
+    percentage is 4.9999999999999964.  A null or zero previous never alerts.
+    """
+    usable = previous.isNotNull() & (previous != F.lit(0))
+    lhs = F.abs(price - previous) * F.lit(100)
+    rhs = threshold.cast(THRESHOLD) * F.abs(previous)
+    return F.coalesce(usable & (lhs >= rhs), F.lit(False))
+
+
 def operational_change(price: Column, previous: Column) -> tuple[Column, Column]:
     """Change of a decimal price from the previous stored price.
 
@@ -144,7 +178,7 @@ def alert_line(symbol: Column, name: Column, price: Column, pct: Column, absolut
     """
 
     def two(c: Column) -> Column:
-        return F.format_number(c, "0.00")
+        return F.call_function("format_number", c, F.lit("0.00"))
 
     return F.concat(
         name,
@@ -159,11 +193,17 @@ def alert_line(symbol: Column, name: Column, price: Column, pct: Column, absolut
     )
 
 
-def failure_error_json(event_variant: Column) -> Column:
+def failure_error_json(event_text: Column) -> Column:
     """JSON text of an event's ``error`` member, or of the whole event.
 
     An object event without ``error`` or a bare string event is reported
-    whole; an explicit ``"error": null`` gives 'null'.
+    whole; an explicit ``"error": null`` gives 'null'.  Text that is not JSON
+    is reported as a JSON string of that text.
     """
-    err = F.try_variant_get(event_variant, "$.error", "variant")
-    return F.to_json(F.coalesce(err, event_variant))
+    v = F.try_parse_json(event_text)
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    err = F.when(is_object, F.try_variant_get(v, "$.error", "variant"))
+    # A JSON string of raw text: the single element of a one-element array.
+    as_string = F.to_json(F.array(event_text))
+    quoted = as_string.substr(F.lit(2), F.length(as_string) - F.lit(2))
+    return F.coalesce(F.to_json(err), F.when(v.isNotNull(), F.to_json(v)), quoted)

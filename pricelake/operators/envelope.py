@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions import field_text, quote_fields, split_asset_list
+
 HEADER_COLUMNS = ["raw_key", "run_id", "ingested_at", "source", "currency"]
 
 
@@ -29,3 +31,16 @@ def explode_quotes(runs: DataFrame, quotes: DataFrame, *, dedup_items: bool = Tr
     return runs.select(*HEADER_COLUMNS).join(items, "raw_key", "inner").select(
         *HEADER_COLUMNS, "pos", "item"
     )
+
+
+def select_assets(runs: DataFrame, items: DataFrame, assets: str, currency: str) -> DataFrame:
+    """Items whose id is one of the listed asset ids, in one currency.
+
+    ``assets`` is comma text; entries are trimmed and blanks dropped.  The
+    list is small configuration, so it becomes an ``isin`` predicate; the
+    currency test runs on the header side before the join.
+    """
+    ids = [a.strip() for a in assets.split(",") if a.strip()]
+    header = runs.where(F.col("currency") == F.lit(currency)).select("raw_key")
+    q = header.join(items, "raw_key", "inner").withColumn("_id", field_text(quote_fields(F.col("item"))["id"]))
+    return q.where(F.col("_id").isin(ids)).select("raw_key", "pos", F.col("_id").alias("asset_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions import normalize_symbol, parse_quote_time, price_double, quote_fields
+from pricelake.functions import field_text, normalize_symbol, parse_quote_time, price_double, quote_fields
 from pricelake.operators.envelope import explode_quotes
 
 SILVER_KEY = ["asset_symbol", "as_of_timestamp", "pipeline_run_id"]
@@ -34,7 +34,7 @@ def silver_project(exploded: DataFrame) -> DataFrame:
     seven fields silver needs are extracted.
     """
     q = exploded.withColumn("_q", quote_fields(F.col("item")))
-    ts = parse_quote_time(F.col("_q.last_updated"))
+    ts = parse_quote_time(field_text(F.col("_q.last_updated")))
     return q.select(
         "raw_key",
         "pos",
@@ -42,9 +42,9 @@ def silver_project(exploded: DataFrame) -> DataFrame:
         "source",
         "currency",
         "ingested_at",
-        F.col("_q.id").alias("asset_id"),
-        normalize_symbol(F.col("_q.symbol")).alias("asset_symbol"),
-        F.col("_q.name").alias("asset_name"),
+        field_text(F.col("_q.id")).alias("asset_id"),
+        normalize_symbol(field_text(F.col("_q.symbol"))).alias("asset_symbol"),
+        field_text(F.col("_q.name")).alias("asset_name"),
         price_double(F.col("_q.current_price")).alias("price_usd"),
         price_double(F.col("_q.market_cap")).alias("market_cap"),
         price_double(F.col("_q.total_volume")).alias("total_volume"),

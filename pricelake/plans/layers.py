@@ -11,6 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions import field_text, iso_stamp, price_double, price_exact, quote_fields
+from pricelake.functions import normalize_symbol as fn_normalize
+from pricelake.functions import parse_quote_time as fn_parse_time
+from pricelake.functions import quote_time_fallback as fn_time_fallback
 from pricelake.operators import envelope, gold, silver
 from pricelake.session import now_column, prepare_session
 from pricelake.sources import tables
@@ -66,3 +70,45 @@ def gold_last_close(spark: SparkSession, root: str, now: dt.datetime | str | Col
     """Gold with the day's last price as close, and changes from that close."""
     ts = now_column(now)
     return gold.build_gold(silver_table(spark, root, ts), ts, close="last")
+
+
+def _items(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return envelope.distinct_items(tables.bronze_quotes(spark, root))
+
+
+def select_assets(spark: SparkSession, root: str, assets: str = "aurelite", currency: str = "usd") -> DataFrame:
+    """Items of the configured asset ids whose envelope is in ``currency``."""
+    runs, quotes = _landed(spark, root)
+    return envelope.select_assets(runs, envelope.distinct_items(quotes), assets, currency)
+
+
+def normalize_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's symbol upper-cased, white space kept."""
+    q = _items(spark, root).withColumn("_q", quote_fields(F.col("item")))
+    return q.select("raw_key", "pos", fn_normalize(field_text(F.col("_q.symbol"))).alias("asset_symbol"))
+
+
+def numeric_casts(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's price as silver's double and as exact 12-place decimal text."""
+    q = _items(spark, root).withColumn("_q", quote_fields(F.col("item")))
+    return q.select(
+        "raw_key",
+        "pos",
+        price_double(F.col("_q.current_price")).alias("price_double"),
+        price_exact(F.col("_q.current_price")).cast("string").alias("price_exact"),
+    )
+
+
+def parse_quote_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's last_updated as a UTC instant and its UTC date."""
+    q = _items(spark, root).withColumn("_q", quote_fields(F.col("item")))
+    ts = fn_parse_time(field_text(F.col("_q.last_updated")))
+    return q.select("raw_key", "pos", ts.alias("as_of_timestamp"), F.to_date(ts).alias("as_of_date"))
+
+
+def quote_time_fallback(spark: SparkSession, root: str, now: dt.datetime | str | Column | None = None) -> DataFrame:
+    """Each item's operational time text, falling back to the processing time."""
+    q = _items(spark, root).withColumn("_q", quote_fields(F.col("item")))
+    stamp, day = fn_time_fallback(F.col("_q.last_updated"), iso_stamp(now_column(now)))
+    return q.select("raw_key", "pos", stamp.alias("as_of_timestamp"), day.alias("as_of_date"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # Exact price type of the operational path: 12 integer and 12 fraction digits.
@@ -27,16 +28,18 @@ def _struct(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
-# Fields of a quote item that any job reads, kept as text so that a number,
-# a numeric string or junk all survive the parse and are typed afterwards.
+# Fields of a quote item that any job reads.  Each is kept as a variant, so
+# its JSON type survives (a number, numeric text, junk, an explicit null or a
+# missing key are all told apart) and typing happens afterwards.  Fields no
+# job reads, such as a long ``notes``, are skipped by the parser.
 QUOTE_FIELDS = _struct(
-    ("id", StringType()),
-    ("symbol", StringType()),
-    ("name", StringType()),
-    ("current_price", StringType()),
-    ("market_cap", StringType()),
-    ("total_volume", StringType()),
-    ("last_updated", StringType()),
+    ("id", VariantType()),
+    ("symbol", VariantType()),
+    ("name", VariantType()),
+    ("current_price", VariantType()),
+    ("market_cap", VariantType()),
+    ("total_volume", VariantType()),
+    ("last_updated", VariantType()),
 )
 
 BRONZE_RUNS = _struct(
