@@ -204,16 +204,19 @@ def threshold_alerts(changes: DataFrame, threshold: float = 5.0) -> DataFrame:
     return changes.where(hit).select(*ALERT_COLUMNS)
 
 
-def latest_state(state: DataFrame, changes: DataFrame, now: Column) -> DataFrame:
+def latest_state(state: DataFrame, changes: DataFrame, now: Column, stored: bool = False) -> DataFrame:
     """Price state after the replay: each symbol's last valid arrival wins.
 
     The last record per symbol is a ``max_by`` over (run_id, pos), a partial
     aggregate, so the busiest symbol is reduced on every map task before the
-    shuffle.  Symbols without new quotes keep their stored row.
+    shuffle.  Symbols without new quotes keep their stored row.  Prices are
+    doubles for reports; ``stored=True`` keeps them as exact decimal text,
+    as the state table stores them, so a later replay resumes exactly.
     """
+    price = F.col("price").cast("string") if stored else F.col("price_usd")
     newest = changes.groupBy("asset_symbol").agg(
         F.max_by(
-            F.struct("asset_id", "asset_name", "price_usd", "as_of_timestamp", "pipeline_run_id"),
+            F.struct("asset_id", "asset_name", price.alias("price_usd"), "as_of_timestamp", "pipeline_run_id"),
             F.struct(*REPLAY_ORDER),
         ).alias("_n")
     ).select(
@@ -225,11 +228,12 @@ def latest_state(state: DataFrame, changes: DataFrame, now: Column) -> DataFrame
         F.col("_n.pipeline_run_id").alias("pipeline_run_id"),
         iso_stamp(now).alias("updated_at"),
     )
+    kept_price = F.col("price_usd") if stored else F.col("price_usd").try_cast(PRICE).cast("double")
     kept = state.join(newest.select("asset_symbol"), "asset_symbol", "left_anti").select(
         "asset_symbol",
         "asset_id",
         "asset_name",
-        F.col("price_usd").try_cast(PRICE).cast("double").alias("price_usd"),
+        kept_price.alias("price_usd"),
         "last_updated",
         "pipeline_run_id",
         "updated_at",
