@@ -100,9 +100,9 @@ def run_items(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     Copies of an item row are identical, so the dedup keeps any of them; it
     is planned as a partial aggregate, so copies collapse before the shuffle.
     """
-    header = runs.select(F.col("run_id").alias("pipeline_run_id"), "raw_key", "source", "currency")
+    header = runs.select(F.col("run_id").alias("pipeline_run_id"), "raw_key", "source", "currency", "landed_at")
     items = header.join(quotes, "raw_key", "inner").dropDuplicates(["pipeline_run_id", "pos"])
-    return items.select("pipeline_run_id", "pos", "source", "currency", "item")
+    return items.select("pipeline_run_id", "pos", "source", "currency", "landed_at", "item")
 
 
 def parsed_quotes(items: DataFrame) -> DataFrame:
@@ -134,6 +134,7 @@ def valid_quotes(parsed: DataFrame) -> DataFrame:
         F.col("_q.last_updated").alias("last_updated"),
         "source",
         "currency",
+        "landed_at",
     )
 
 
@@ -152,17 +153,18 @@ def previous_price_lookup(valid: DataFrame, state: DataFrame) -> DataFrame:
     return valid.join(state_prices(state), "asset_symbol", "left")
 
 
-def run_replay(valid: DataFrame, state: DataFrame) -> DataFrame:
+def run_replay(valid: DataFrame, state: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Valid quotes with ``previous_price``: the price of the symbol's quote
     just before, in (run_id, pos) order, else the stored state, else null.
 
     Uses the range-partitioned sequence scan, so the busiest symbol is spread
-    over many tasks instead of one window partition.
+    over many tasks instead of one window partition.  ``order`` may put
+    arrival time first, for runs replayed in the order they landed.
     """
     return previous_in_sequence(
         valid,
         key="asset_symbol",
-        order=REPLAY_ORDER,
+        order=order or REPLAY_ORDER,
         value="price",
         out="previous_price",
         initial=state_prices(state),
@@ -195,6 +197,7 @@ def change_records(replayed: DataFrame, now: Column) -> DataFrame:
         now_iso.alias("processed_at"),
         "price",
         "previous_price",
+        "landed_at",
     )
 
 
@@ -204,7 +207,9 @@ def threshold_alerts(changes: DataFrame, threshold: float = 5.0) -> DataFrame:
     return changes.where(hit).select(*ALERT_COLUMNS)
 
 
-def latest_state(state: DataFrame, changes: DataFrame, now: Column, stored: bool = False) -> DataFrame:
+def latest_state(
+    state: DataFrame, changes: DataFrame, now: Column, stored: bool = False, order: list[str] | None = None
+) -> DataFrame:
     """Price state after the replay: each symbol's last valid arrival wins.
 
     The last record per symbol is a ``max_by`` over (run_id, pos), a partial
@@ -217,7 +222,7 @@ def latest_state(state: DataFrame, changes: DataFrame, now: Column, stored: bool
     newest = changes.groupBy("asset_symbol").agg(
         F.max_by(
             F.struct("asset_id", "asset_name", price.alias("price_usd"), "as_of_timestamp", "pipeline_run_id"),
-            F.struct(*REPLAY_ORDER),
+            F.struct(*(order or REPLAY_ORDER)),
         ).alias("_n")
     ).select(
         "asset_symbol",

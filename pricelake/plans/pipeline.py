@@ -200,6 +200,7 @@ def process_runs(
     threshold: float | None = None,
     strict: bool = False,
     before_run: str | None = None,
+    arrived: tuple[DataFrame, DataFrame] | None = None,
 ) -> OperationalResult:
     """The operational path over every landed run not yet PROCESSED.
 
@@ -208,12 +209,15 @@ def process_runs(
     writes the records per run, the run summaries with their alerts, a new
     price state and, last, the ledger marking the runs PROCESSED.  Runs
     already PROCESSED are skipped, so a rerun changes nothing.
-    ``before_run`` limits the job to run ids below it.
+    ``before_run`` limits the job to run ids below it.  ``arrived`` gives the
+    landed runs and items to consider (default: everything landed); runs are
+    then replayed in arrival order, as a stream sees them.
     """
     prepare_session(spark)
     threshold = lake.config.threshold_pct if threshold is None else threshold
     ts = fixed_clock(now)
-    runs, quotes = landed(spark, lake)
+    runs, quotes = arrived if arrived is not None else landed(spark, lake)
+    order = ["landed_at", "pipeline_run_id", "pos"] if arrived is not None else None
     base = current_version(spark, lake)
     led = run_ledger(spark, lake, base)
     pending = changes.pending_runs(runs, led)
@@ -230,7 +234,7 @@ def process_runs(
         return OperationalResult(empty.select(*changes.RECORD_COLUMNS), run_ids)
 
     state = price_state(spark, lake, base)
-    recs = checkpointed(changes.change_records(changes.run_replay(changes.valid_quotes(parsed), state), ts))
+    recs = checkpointed(changes.change_records(changes.run_replay(changes.valid_quotes(parsed), state, order), ts))
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pipeline_run_id").parquet(
         lake.path("quarantine", "quotes")
     )
@@ -251,7 +255,7 @@ def process_runs(
     )
     summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(lake.summaries)
 
-    new_state = changes.latest_state(state, recs, ts, stored=True)
+    new_state = changes.latest_state(state, recs, ts, stored=True, order=order)
     new_ledger = ledger.ledger_update(led, per_run, ts, lake.config.operational_prefix)
     _commit(spark, lake, new_state, new_ledger)
     return OperationalResult(recs.select(*changes.RECORD_COLUMNS), run_ids)
