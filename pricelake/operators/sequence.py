@@ -146,8 +146,9 @@ def previous_in_sequence(
     n = _partition_count(df.sparkSession, num_partitions)
     ranged = rows.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
 
+    # Summary rows leave most columns null, so every field is nullable.
     schema = StructType(
-        list(df.schema.fields)
+        [StructField(f.name, f.dataType, True) for f in df.schema.fields]
         + [StructField(out, vtype, True), StructField(_KIND, ByteType(), False), StructField(_HEAD_KEY, df.schema[key].dataType, True)]
         + [StructField(_head(c), df.schema[c].dataType, True) for c in order]
     )
