@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions import field_text, normalize_symbol, parse_quote_time, price_double, quote_fields
-from pricelake.operators.envelope import explode_quotes
+from pricelake.operators.envelope import HEADER_COLUMNS
 
 SILVER_KEY = ["asset_symbol", "as_of_timestamp", "pipeline_run_id"]
 
@@ -26,22 +26,29 @@ SILVER_COLUMNS = [
 ]
 
 
-def silver_project(exploded: DataFrame) -> DataFrame:
-    """Flatten and rename exploded quotes into silver's columns.
+QUOTE_COLUMNS = [
+    "asset_id",
+    "asset_symbol",
+    "asset_name",
+    "price_usd",
+    "market_cap",
+    "total_volume",
+    "as_of_timestamp",
+    "as_of_date",
+]
+
+
+def typed_quotes(items: DataFrame, *keep: str) -> DataFrame:
+    """Parse each item's JSON text into silver's typed quote columns.
 
-    Nothing is filtered: missing or junk fields give nulls.  The JSON is parsed
-    once, straight after the explode and before any shuffle, and only the
-    seven fields silver needs are extracted.
+    Nothing is filtered: missing or junk fields give nulls.  Only the seven
+    fields silver needs are extracted, so long unread fields such as notes
+    are dropped here, on the scan side, before any shuffle moves the rows.
     """
-    q = exploded.withColumn("_q", quote_fields(F.col("item")))
+    q = items.withColumn("_q", quote_fields(F.col("item")))
     ts = parse_quote_time(field_text(F.col("_q.last_updated")))
     return q.select(
-        "raw_key",
-        "pos",
-        F.col("run_id").alias("pipeline_run_id"),
-        "source",
-        "currency",
-        "ingested_at",
+        *keep,
         field_text(F.col("_q.id")).alias("asset_id"),
         normalize_symbol(field_text(F.col("_q.symbol"))).alias("asset_symbol"),
         field_text(F.col("_q.name")).alias("asset_name"),
@@ -53,6 +60,36 @@ def silver_project(exploded: DataFrame) -> DataFrame:
     )
 
 
+def silver_project(exploded: DataFrame) -> DataFrame:
+    """Flatten and rename exploded quotes (header plus item) into silver's columns."""
+    rows = typed_quotes(exploded, "raw_key", "pos", "run_id", "source", "currency", "ingested_at")
+    return rows.withColumnRenamed("run_id", "pipeline_run_id")
+
+
+def silver_rows(runs: DataFrame, quotes: DataFrame, *, dedup_items: bool = True) -> DataFrame:
+    """Every landed item in silver's columns, with its file and position.
+
+    The same rows as ``silver_project(explode_quotes(...))``, planned so that
+    the items are parsed before they meet the headers: when the header side
+    is too large to broadcast, the join shuffles typed columns, not JSON text.
+    Copies of an item row are identical, so dropping them after parsing keeps
+    the same rows.
+    """
+    typed = typed_quotes(quotes, "raw_key", "pos")
+    if dedup_items:
+        typed = typed.dropDuplicates(["raw_key", "pos"])
+    header = runs.select(*HEADER_COLUMNS)
+    return header.join(typed, "raw_key", "inner").select(
+        "raw_key",
+        "pos",
+        F.col("run_id").alias("pipeline_run_id"),
+        "source",
+        "currency",
+        "ingested_at",
+        *QUOTE_COLUMNS,
+    )
+
+
 def silver_dedup(rows: DataFrame) -> DataFrame:
     """Keep one row per (asset_symbol, as_of_timestamp, pipeline_run_id).
 
@@ -71,7 +108,7 @@ def build_silver(runs: DataFrame, quotes: DataFrame, now: Column) -> DataFrame:
     Item copies need no separate pass: copies share run, symbol and time, so
     the silver key already collapses them.
     """
-    rows = silver_project(explode_quotes(runs, quotes, dedup_items=False))
+    rows = silver_rows(runs, quotes, dedup_items=False)
     return silver_dedup(rows).select(*SILVER_COLUMNS, now.alias("processed_at"))
 
 
@@ -81,7 +118,7 @@ def dedup_counts(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     Both counts are computed in one aggregation over the flattened rows: a row
     is kept when it is the first of its silver key.
     """
-    rows = silver_project(explode_quotes(runs, quotes))
+    rows = silver_rows(runs, quotes)
     w = Window.partitionBy(*SILVER_KEY).orderBy(F.col("pos").asc(), F.col("raw_key").asc())
     flagged = rows.withColumn("_first", F.row_number().over(w) == 1)
     per_run = flagged.groupBy("pipeline_run_id").agg(

@@ -33,7 +33,7 @@ def explode_quotes(spark: SparkSession, root: str) -> DataFrame:
 def silver_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every landed item in silver's columns, before deduplication."""
     runs, quotes = _landed(spark, root)
-    return silver.silver_project(envelope.explode_quotes(runs, quotes))
+    return silver.silver_rows(runs, quotes)
 
 
 def silver_table(spark: SparkSession, root: str, now: dt.datetime | str | Column | None = None) -> DataFrame:
