@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions import partition_key
-from pricelake.operators import changes
+from pricelake.operators import changes, ingest, quarantine
 from pricelake.session import now_column, prepare_session
 from pricelake.sources import tables
 
@@ -38,6 +38,14 @@ def required_fields(spark: SparkSession, root: str) -> DataFrame:
     return changes.required_fields(_all_run_items(spark, root))
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected quotes of every landed run and rejected replies, counted per run and reason."""
+    parsed = changes.parsed_quotes(_all_run_items(spark, root))
+    bad_quotes = parsed.where(F.col("reject_reason").isNotNull())
+    bad_replies = ingest.rejected_replies(ingest.payload_parse(tables.api_responses(spark, root)))
+    return quarantine.quarantine_report(bad_quotes, bad_replies)
+
+
 def previous_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Stored state price of each valid quote's upper-cased symbol."""
     valid = changes.valid_quotes(changes.parsed_quotes(_all_run_items(spark, root)))
