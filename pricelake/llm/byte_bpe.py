@@ -129,11 +129,15 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
 
 
-def byte_level_bpe(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
-    """Every document encoded and decoded again, with digests of the ids and of the bytes."""
+def encode_and_decode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of each document; ``ranks`` defaults to the file for many languages in TOKENIZER_DIR."""
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), path), path)
-    return decoded.select(
+    return decode_documents(encode_documents(docs, path), path)
+
+
+def byte_level_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again, with digests of the ids and of the bytes."""
+    return encode_and_decode(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
