@@ -135,7 +135,8 @@ def ablation(rows: DataFrame, policy: str | tuple[str, ...]) -> DataFrame:
 def keep_good(docs: DataFrame, policy: str = "v2") -> DataFrame:
     """The rows of ``docs`` that pass the policy, with their columns unchanged."""
     rows = ledger(docs.select(F.struct("*").alias("_row"), F.col("text").alias("_body")), "_body", ("_row",))
-    return rows.where(passes(policy)).select("_row.*")
+    # A filter would be pushed below the measurements and compute them anew in its condition.
+    return rows.select(F.inline(F.when(passes(policy), F.array("_row"))))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
