@@ -50,9 +50,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     # How many labels a rule's host has, and how long its path is, bound the expansion:
     # both are small sets of integers, whatever the number of rules.
-    shape = rules.agg(
-        F.collect_set(F.size(F.split("host", "[.]"))).alias("labels"), F.collect_set(F.char_length("path")).alias("lengths")
-    )
+    labels, lengths = rules.agg(F.collect_set(F.size(F.split("host", "[.]"))), F.collect_set(F.char_length("path"))).first()
+    labels, lengths = (F.array(*map(F.lit, sorted(sizes))).cast("array<int>") for sizes in (labels, lengths))
     hashed = small_side(
         rules.select(
             _digest(F.col("host"), F.col("path")).alias("rule_digest"),
@@ -62,12 +61,10 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         ).withColumn("short", F.substring("rule_digest", 1, SHORT))
     )
     found = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    found = found.crossJoin(F.broadcast(shape)).select(  # one row: the shape of the rules
-        "url", "labels", "lengths", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
-    )
-    found = found.where("host != ''").select("url", "host", "path", F.explode("labels").alias("n_labels"), "lengths")
+    found = found.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    found = found.where("host != ''").select("url", "host", "path", F.explode(labels).alias("n_labels"))
     found = found.where(F.size(F.split("host", "[.]")) >= F.col("n_labels"))
-    found = found.select("url", F.expr("substring_index(host, '.', -n_labels)").alias("suffix"), "path", F.explode("lengths").alias("length"))
+    found = found.select("url", F.expr("substring_index(host, '.', -n_labels)").alias("suffix"), "path", F.explode(lengths).alias("length"))
     found = found.where(F.char_length("path") >= F.col("length"))
     found = found.select("url", _digest(F.col("suffix"), F.expr("substring(path, 1, length)")).alias("digest"))
     found = found.withColumn("short", F.substring("digest", 1, SHORT))
