@@ -11,14 +11,15 @@ from pricelake.llm.tables import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that has an edge.
 
-    ``edges`` has ``a`` and ``b`` of any one orderable type.  Each step links
+    ``edges`` has ``a`` and ``b`` of any one orderable type; repeated edges are
+    allowed, and a step never has more edges than the one before.  Each step links
     every node's larger neighbours, then its smaller ones, to the smallest
     node next to it, until each component is a star.  The number of steps
     grows with the logarithm of the longest path; a node with very many edges
     is reduced by partial aggregates and split in joins.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, seen = stored(edges, "edges"), None
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
+    seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen or state[0] == 0:
@@ -27,7 +28,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a != b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(small.union(lowest).distinct(), "edges")
+        edges = stored(small.union(lowest), "edges")

@@ -104,17 +104,36 @@ def _by_shard(shards: int):
     return deal
 
 
-def _count_shared(rows: pa.Table) -> pa.Table:
-    """How many of each document's shingles in this shard occur in another document too."""
-    docs, lengths, keys = (rows[c].combine_chunks().flatten().to_numpy() for c in ("docs", "lengths", "keys"))
-    ordered = np.sort(keys)
-    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-    repeated = np.append(repeated, ordered[-1:])
-    shared = repeated[np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)] == keys
-    if len(ordered) < 2 or ordered[-1] != ordered[-2]:  # the largest key stands in as a sentinel
-        shared &= keys != ordered[-1]
-    counts = np.add.reduceat(shared, np.concatenate([[0], np.cumsum(lengths)[:-1]]), dtype=np.int64)
-    return pa.table({"doc_id": docs[counts > 0], "n_shared": counts[counts > 0]})
+def _count_shared(shards: int):
+    """How many of each document's shingles in a shard occur in another document too.
+
+    The counts are packed by ``target``, where those of all shards are added up.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        docs, lengths, keys = (rows[c].combine_chunks().flatten().to_numpy() for c in ("docs", "lengths", "keys"))
+        ordered = np.sort(keys)
+        repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+        repeated = np.append(repeated, ordered[-1:])
+        shared = repeated[np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)] == keys
+        if len(ordered) < 2 or ordered[-1] != ordered[-2]:  # the largest key stands in as a sentinel
+            shared &= keys != ordered[-1]
+        counts = np.add.reduceat(shared, np.concatenate([[0], np.cumsum(lengths)[:-1]]), dtype=np.int64)
+        docs, counts = docs[counts > 0], counts[counts > 0]
+        target = (mix(docs.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        used, sizes = np.unique(target, return_counts=True)
+        return pa.table(
+            {"target": used, "docs": _lists(docs[order], sizes, pa.int64()), "counts": _lists(counts[order], sizes, pa.int64())}
+        )
+
+    return count
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    docs, place = np.unique(rows["docs"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    counts = np.bincount(place, weights=rows["counts"].combine_chunks().flatten().to_numpy(), minlength=len(docs))
+    return pa.table({"doc_id": docs, "n_shared": counts.astype(np.int64)})
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +219,8 @@ def group_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 
 
 def _solve(rows: pa.Table) -> pa.Table:
-    """Links (``a``, ``b``) that connect the groups of each cluster of this bin."""
-    ids, a, b = rows["set_id"].to_pylist(), [], []
+    """Links (``a``, ``b``) that connect each set with the first one of its group; ``whole`` if the unit is a whole cluster."""
+    ids, wholes, a, b, whole = rows["set_id"].to_pylist(), rows["whole"].to_pylist(), [], [], []
     lists = rows["shingles"].combine_chunks()
     values, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
     offsets = offsets - offsets[0]
@@ -214,7 +233,8 @@ def _solve(rows: pa.Table) -> pa.Table:
             if members[g] != i:
                 a.append(ids[i])
                 b.append(ids[members[g]])
-    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+                whole.append(wholes[i])
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary()), "whole": pa.array(whole, pa.bool_())})
 
 
 def _clusters(sets: DataFrame) -> DataFrame:
@@ -229,7 +249,7 @@ def _clusters(sets: DataFrame) -> DataFrame:
     rare = ranked.where(length > 0).select("set_id", F.explode(F.slice("tokens", 1, length)).alias("t")).select("set_id", "t.token")
     rare = stored(rare, "rare-shingles")
     first = rare.groupBy("token").agg(F.min("set_id").alias("b"))
-    edges = rare.join(first, "token").select(F.col("set_id").alias("a"), "b")
+    edges = rare.join(first, "token").select(F.col("set_id").alias("a"), "b").distinct()
     return connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
 
 
@@ -240,8 +260,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     total = all_sets.agg(F.sum("n_shingles")).first()[0] or 0
     shards = total // SHARD_SHINGLES + 1
     dealt = docs.mapInArrow(_by_shard(shards), "shard bigint, docs array<bigint>, lengths array<int>, keys array<int>")
-    shared = dealt.groupBy("shard").applyInArrow(_count_shared, "doc_id bigint, n_shared bigint")
-    shared = shared.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    shared = dealt.groupBy("shard").applyInArrow(_count_shared(shards), "target bigint, docs array<bigint>, counts array<bigint>")
+    shared = shared.groupBy("target").applyInArrow(_add_up, "doc_id bigint, n_shared bigint")
     open_sets = all_sets.join(shared, "doc_id").where(f"100 * n_shared >= {PERCENT} * n_shingles")
     first = stored(open_sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "open-documents")
     sets = docs.join(small_side(first), "doc_id").mapInArrow(_full_sets, "set_id binary, n bigint, shingles array<bigint>")
@@ -255,9 +275,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     # With one chunk the cluster is one unit; else a unit is two chunks, and each set is in every unit of its chunk.
     placed = placed.withColumn("other", F.explode(F.expr("CASE WHEN chunks = 1 THEN array(0) ELSE filter(sequence(0, chunks - 1), c -> c != chunk) END")))
     bins = (sets.agg(F.sum("n")).first()[0] or 0) // SHARD_SHINGLES + 1
-    placed = placed.select("cluster", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"), "set_id", "shingles")
+    placed = placed.select("cluster", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"), (F.col("chunks") == 1).alias("whole"), "set_id", "shingles")
     placed = placed.withColumn("bin", F.pmod(F.xxhash64("cluster", "first", "second"), F.lit(max(bins, 12))))
-    links = connected_components(placed.groupBy("bin").applyInArrow(_solve, "a binary, b binary"))
+    links = stored(placed.groupBy("bin").applyInArrow(_solve, "a binary, b binary, whole boolean"), "links")
+    # The groups of a whole cluster are final; those of two chunks may go on in others.
+    final = links.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    links = final.union(connected_components(links.where("NOT whole").select("a", "b")))
 
     classes = all_sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"))
     classes = classes.join(links.withColumnRenamed("node", "set_id"), "set_id", "left")
