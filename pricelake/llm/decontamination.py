@@ -76,7 +76,7 @@ def _search(items: list[tuple[int, str]], percent: int):
             docs, found = batch["doc_id"].to_pylist(), []
             for doc, text in zip(docs, map(normalize, batch["text"].to_pylist())):
                 tried, matched = set(), set()
-                for last, (length, places) in finder.iter(text):
+                for last, (length, places) in finder.iter(text) if pieces else ():
                     for which, offset in places:
                         start = last + 1 - length - offset
                         if which in matched or (which, start) in tried:

@@ -29,13 +29,13 @@ MAX_LANGUAGES = 400  # at most 200 MB of log probabilities
 UNKNOWN = "und"
 
 
-def _pieces(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """Row number and text; a long text comes in pieces that share the characters of one n-gram less one."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, str, bool]]:
+    """Row number, text, and whether it goes on; the pieces of a long text share the characters of one n-gram less one."""
     step = PIECE - max(SIZES) + 1
     for row, text in enumerate(texts.to_pylist()):
         text = f"\n{text or ''}\n".lower()
         for start in range(0, max(1, len(text) - max(SIZES) + 1), step):
-            yield row, text[start : start + PIECE]
+            yield row, text[start : start + PIECE], start + PIECE < len(text)
 
 
 def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
@@ -43,7 +43,7 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, lis
 
     N-grams that would reach into the next piece are in bucket ``BUCKETS``.
     """
-    rows, parts, size = [], [], 0
+    rows, parts, open_ends, size = [], [], [], 0
 
     def bundle():
         codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -57,15 +57,18 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, lis
             buckets = (key >> np.uint32(16)).astype(np.int32)
             for k in range(1, n):
                 buckets[ends - k] = BUCKETS
+            for k in range(n, max(SIZES)):  # n-grams that begin in the shared characters count in the next piece
+                buckets[ends[np.array(open_ends)] - k] = BUCKETS
             found.append(buckets)
         return np.array(rows), ends - lengths, found
 
-    for row, part in _pieces(texts):
+    for row, part, goes_on in _pieces(texts):
         if parts and size + len(part) > 2 * PIECE:
             yield bundle()
-            rows, parts, size = [], [], 0
+            rows, parts, open_ends, size = [], [], [], 0
         rows.append(row)
         parts.append(part)
+        open_ends.append(goes_on)
         size += len(part)
     if parts:
         yield bundle()
