@@ -94,48 +94,53 @@ def pending_runs(runs: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return first.join(done, "run_id", "left_anti")
 
 
+def parsed_quotes(items: DataFrame) -> DataFrame:
+    """Items with their typed fields and the first failing check.
+
+    The text of an item is kept only where it is rejected, so what is shuffled
+    after this step are short typed columns.  ``price`` is the exact decimal
+    price; ``last_updated`` stays a variant so that a missing key can still
+    fall back to the processing time.
+    """
+    q = items.withColumn("_q", quote_fields(F.col("item")))
+    typed = q.select(
+        *[F.col(c) for c in items.columns if c != "item"],
+        reject_reason(F.col("_q")).alias("reject_reason"),
+        field_text(F.col("_q.id")).alias("asset_id"),
+        normalize_symbol(field_text(F.col("_q.symbol"))).alias("asset_symbol"),
+        field_text(F.col("_q.name")).alias("asset_name"),
+        price_exact(F.col("_q.current_price")).alias("price"),
+        F.col("_q.last_updated").alias("last_updated"),
+        "item",
+    )
+    return typed.withColumn("item", F.when(F.col("reject_reason").isNotNull(), F.col("item")))
+
+
 def run_items(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     """Items of the given landings, one per (run, pos), with the header.
 
-    Copies of an item row are identical, so the dedup keeps any of them; it
-    is planned as a partial aggregate, so copies collapse before the shuffle.
+    ``quotes`` holds items as they landed or, better, parsed ones.  Copies of
+    an item row are identical, so the dedup keeps any of them; it is planned
+    as a partial aggregate, so copies collapse before the shuffle.
     """
     header = runs.select(F.col("run_id").alias("pipeline_run_id"), "raw_key", "source", "currency", "landed_at")
     items = header.join(quotes, "raw_key", "inner").dropDuplicates(["pipeline_run_id", "pos"])
-    return items.select("pipeline_run_id", "pos", "source", "currency", "landed_at", "item")
-
-
-def parsed_quotes(items: DataFrame) -> DataFrame:
-    """Items with their fields parsed once and the first failing check."""
-    q = items.withColumn("_q", quote_fields(F.col("item")))
-    return q.withColumn("reject_reason", reject_reason(F.col("_q")))
+    return items.drop("raw_key")
 
 
-def required_fields(items: DataFrame) -> DataFrame:
-    """Each item's validity and, when invalid, the first reason."""
-    return parsed_quotes(items).select(
-        "pipeline_run_id", "pos", F.col("reject_reason").isNull().alias("valid"), "reject_reason"
-    )
+def required_fields(parsed: DataFrame) -> DataFrame:
+    """Each parsed item's validity and, when invalid, the first reason."""
+    return parsed.select("pipeline_run_id", "pos", F.col("reject_reason").isNull().alias("valid"), "reject_reason")
 
 
 def valid_quotes(parsed: DataFrame) -> DataFrame:
-    """Typed fields of the quotes that pass every check.
+    """The parsed quotes that pass every check."""
+    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "item")
 
-    ``price`` is the exact decimal price; ``last_updated`` stays a variant so
-    that a missing key can still fall back to the processing time.
-    """
-    return parsed.where(F.col("reject_reason").isNull()).select(
-        "pipeline_run_id",
-        "pos",
-        field_text(F.col("_q.id")).alias("asset_id"),
-        normalize_symbol(field_text(F.col("_q.symbol"))).alias("asset_symbol"),
-        field_text(F.col("_q.name")).alias("asset_name"),
-        price_exact(F.col("_q.current_price")).alias("price"),
-        F.col("_q.last_updated").alias("last_updated"),
-        "source",
-        "currency",
-        "landed_at",
-    )
+
+def first_quotes(valid: DataFrame) -> DataFrame:
+    """Valid quotes without a previous price, for results that don't need one."""
+    return valid.withColumn("previous_price", F.lit(None).cast(PRICE))
 
 
 def state_prices(state: DataFrame) -> DataFrame:

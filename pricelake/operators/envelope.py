@@ -33,6 +33,11 @@ def explode_quotes(runs: DataFrame, quotes: DataFrame, *, dedup_items: bool = Tr
     )
 
 
+def landed_keys(runs: DataFrame, quotes: DataFrame) -> DataFrame:
+    """File keys of the items that have a header: empty exactly when silver would be."""
+    return quotes.select("raw_key").join(runs.select("raw_key"), "raw_key", "left_semi")
+
+
 def select_assets(runs: DataFrame, items: DataFrame, assets: str, currency: str) -> DataFrame:
     """Items whose id is one of the listed asset ids, in one currency.
 

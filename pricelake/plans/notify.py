@@ -59,7 +59,6 @@ def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ledger_update(spark: SparkSession, root: str, now: Clock = None) -> DataFrame:
     """The run ledger after the operational path over every pending run."""
-    pending, recs = operational.change_table(spark, root, now)
-    hits = changes.threshold_alerts(recs, 5.0)
-    per_run = changes.records_per_run(pending, recs, hits)
+    pending, recs = operational.record_table(spark, root, now)
+    per_run = changes.records_per_run(pending, recs, recs.limit(0))
     return ledger.ledger_update(tables.run_ledger(spark, root), per_run, now_column(now))

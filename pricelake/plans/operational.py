@@ -26,7 +26,7 @@ def _pending_items(spark: SparkSession, root: str, *, skip_processed: bool = Tru
     runs = tables.bronze_runs(spark, root)
     ledger = tables.run_ledger(spark, root) if skip_processed else None
     pending = changes.pending_runs(runs, ledger)
-    return pending, changes.run_items(pending, tables.bronze_quotes(spark, root))
+    return pending, changes.run_items(pending, changes.parsed_quotes(tables.bronze_quotes(spark, root)))
 
 
 def _all_run_items(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def required_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Rejected quotes of every landed run and rejected replies, counted per run and reason."""
-    parsed = changes.parsed_quotes(_all_run_items(spark, root))
+    parsed = _all_run_items(spark, root)
     bad_quotes = parsed.where(F.col("reject_reason").isNotNull())
     bad_replies = ingest.rejected_replies(ingest.payload_parse(tables.api_responses(spark, root)))
     return quarantine.quarantine_report(bad_quotes, bad_replies)
@@ -48,14 +48,14 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Stored state price of each valid quote's upper-cased symbol."""
-    valid = changes.valid_quotes(changes.parsed_quotes(_all_run_items(spark, root)))
+    valid = changes.valid_quotes(_all_run_items(spark, root))
     looked = changes.previous_price_lookup(valid, tables.price_state(spark, root))
     return looked.select("pipeline_run_id", "pos", "asset_symbol", F.col("state_price").cast("double").alias("state_price"))
 
 
 def _replayed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     pending, items = _pending_items(spark, root)
-    valid = changes.valid_quotes(changes.parsed_quotes(items))
+    valid = changes.valid_quotes(items)
     return pending, changes.run_replay(valid, tables.price_state(spark, root))
 
 
@@ -73,6 +73,12 @@ def change_table(spark: SparkSession, root: str, now: Clock = None) -> tuple[Dat
     return pending, changes.change_records(replayed, now_column(now))
 
 
+def record_table(spark: SparkSession, root: str, now: Clock = None) -> tuple[DataFrame, DataFrame]:
+    """Pending runs and their records without changes, so without a replay."""
+    pending, items = _pending_items(spark, root)
+    return pending, changes.change_records(changes.first_quotes(changes.valid_quotes(items)), now_column(now))
+
+
 def operational_change(spark: SparkSession, root: str) -> DataFrame:
     """Absolute and percentage change of each valid pending quote."""
     _, recs = change_table(spark, root)
@@ -93,7 +99,7 @@ def threshold_alerts(spark: SparkSession, root: str, threshold: float = 5.0) ->
 
 def latest_price_upsert(spark: SparkSession, root: str, now: Clock = None) -> DataFrame:
     """Price state after replaying every pending run."""
-    _, recs = change_table(spark, root, now)
+    _, recs = record_table(spark, root, now)
     return changes.latest_state(tables.price_state(spark, root), recs, now_column(now))
 
 
@@ -102,7 +108,7 @@ def price_state_as_of(spark: SparkSession, root: str, run_id: str | None = None)
 
     Replays only pending runs up to ``run_id`` in text order.
     """
-    _, recs = change_table(spark, root)
+    _, recs = record_table(spark, root)
     if run_id is not None:
         recs = recs.where(F.col("pipeline_run_id") <= F.lit(run_id))
     state = changes.latest_state(tables.price_state(spark, root), recs, F.current_timestamp())
@@ -121,8 +127,8 @@ def operational_records(spark: SparkSession, root: str, run_id: str | None = Non
         chosen = runs.join(runs.agg(F.max("run_id").alias("run_id")), "run_id", "left_semi")
     else:
         chosen = runs.where(F.col("run_id") == F.lit(run_id))
-    items = changes.run_items(chosen, tables.bronze_quotes(spark, root))
-    valid = changes.valid_quotes(changes.parsed_quotes(items))
+    items = changes.run_items(chosen, changes.parsed_quotes(tables.bronze_quotes(spark, root)))
+    valid = changes.valid_quotes(items)
     replayed = changes.run_replay(valid, tables.price_state(spark, root))
     recs = changes.change_records(replayed, now_column(now))
     return recs.select(*changes.OPERATIONAL_RECORD_COLUMNS)

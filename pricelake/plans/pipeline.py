@@ -15,7 +15,6 @@ ingested into the lake's bronze folder.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.config import LakeConfig
 from pricelake.functions import partition_key
-from pricelake.operators import alerts, changes, gold, ingest, ledger, silver
+from pricelake.operators import alerts, changes, envelope, gold, ingest, ledger, silver
 from pricelake.plans.operational import Clock
 from pricelake.session import checkpointed, now_column, prepare_session
 from pricelake.sources import lake as lk
@@ -75,24 +74,9 @@ class Lake:
 
 # ---------------------------------------------------------------- versions
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path`` (folders with _SUCCESS)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for st in fs.listStatus(hpath):
-        m = re.fullmatch(r"version=(\d+)", st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def current_version(spark: SparkSession, lake: Lake) -> int:
     """Latest version whose ledger is written (0: the seed tables)."""
-    done = _versions(spark, lake.path("state", "run_ledger"))
+    done = lk.versions(spark, lake.path("state", "run_ledger"))
     return done[-1] if done else 0
 
 
@@ -155,15 +139,24 @@ def landed(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
 def ingest_replies(spark: SparkSession, lake: Lake, responses: DataFrame) -> DataFrame:
     """Land good replies as bronze envelopes and record them in the ledger.
 
-    A repeated run replaces its bronze folder and its ledger row.  Bad
-    bodies go to the quarantine with a reason.  Returns the ingest results.
+    A later fetch of a run replaces its bronze folder and its ledger row; a
+    reply that is no newer than what the lake and its ledger hold changes
+    nothing.  Bad bodies go to the quarantine with a reason, each reply once.
+    Returns the ingest results.
     """
     parsed = ingest.payload_parse(responses)
     runs = checkpointed(ingest.landed_runs(ingest.bronze_envelope(parsed, lake.config.source), lake.config.bronze_prefix))
-    lk.write_bronze(runs.withColumn("data", F.col("payload")), lake.bronze)
+    led = run_ledger(spark, lake)
+    held = lk.read_bronze(spark, lake.bronze).select("run_id", F.to_timestamp("ingested_at").alias("_held_at")).join(led, "run_id", "left_semi")
+    held = held.join(runs, "run_id", "left_semi")  # prunes the other run folders
+    newer = runs.join(held, "run_id", "left").where(F.col("_held_at").isNull() | (F.col("fetched_at") > F.col("_held_at")))
+    newer = checkpointed(newer.drop("_held_at"))
+    lk.write_bronze(newer.withColumn("data", F.col("payload")), lake.bronze)
+    rejected = lake.path("quarantine", "replies")
     bad = ingest.rejected_replies(parsed)
-    bad.write.mode("append").parquet(lake.path("quarantine", "replies"))
-    led = ledger.ledger_insert(run_ledger(spark, lake), runs, lake.config.raw_bucket, lake.config.trigger_source)
+    bad = checkpointed(bad.join(lk.read_table(spark, rejected, bad.schema).select("response_id"), "response_id", "left_anti"))
+    bad.write.mode("append").parquet(rejected)
+    led = ledger.ledger_insert(led, newer, lake.config.raw_bucket, lake.config.trigger_source)
     _commit(spark, lake, None, checkpointed(led))
     return runs.select(*ingest.INGEST_COLUMNS)
 
@@ -198,14 +191,14 @@ def process_runs(
     lake: Lake,
     now: Clock = None,
     threshold: float | None = None,
-    strict: bool = False,
+    strict: bool = True,
     before_run: str | None = None,
     arrived: tuple[DataFrame, DataFrame] | None = None,
 ) -> OperationalResult:
     """The operational path over every landed run not yet PROCESSED.
 
-    Validates every quote before any write: in strict mode any reject fails
-    the job, otherwise rejects go to the quarantine with their reason.  Then
+    Validates every quote before any write: by default any reject fails
+    the job; with ``strict=False`` rejects go to the quarantine with their reason.  Then
     writes the records per run, the run summaries with their alerts, a new
     price state and, last, the ledger marking the runs PROCESSED.  Runs
     already PROCESSED are skipped, so a rerun changes nothing.
@@ -224,13 +217,13 @@ def process_runs(
     if before_run is not None:
         pending = pending.where(F.col("run_id") < F.lit(before_run))
     pending = checkpointed(pending)
-    parsed = checkpointed(changes.parsed_quotes(changes.run_items(pending, quotes)))
+    parsed = checkpointed(changes.run_items(pending, changes.parsed_quotes(quotes)))
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select("pipeline_run_id", "pos", "item", "reject_reason")
     if strict and not rejects.isEmpty():
         raise RejectedQuotes("pending runs hold invalid quotes; nothing was written")
     run_ids = pending.select("run_id")
     if pending.isEmpty():
-        empty = changes.change_records(changes.valid_quotes(parsed).withColumn("previous_price", F.col("price")), ts)
+        empty = changes.change_records(changes.first_quotes(changes.valid_quotes(parsed)), ts)
         return OperationalResult(empty.select(*changes.RECORD_COLUMNS), run_ids)
 
     state = price_state(spark, lake, base)
@@ -275,7 +268,7 @@ def rebuild_layers(spark: SparkSession, lake: Lake, now: Clock = None) -> None:
     ts = now_column(now)
     runs, quotes = landed(spark, lake)
     sil = silver.build_silver(runs, quotes, ts)
-    if lk.replace_table(sil, lake.silver, "as_of_date", source=quotes):
+    if lk.replace_table(sil, lake.silver, "as_of_date", source=envelope.landed_keys(runs, quotes)):
         stored = lk.read_table(spark, lake.silver, schemas.SILVER)
         lk.replace_table(gold.build_gold(stored, ts), lake.gold, "as_of_date", source=stored)
 
@@ -297,6 +290,21 @@ def append_outbox(spark: SparkSession, lake: Lake, messages: DataFrame) -> DataF
     return fresh
 
 
+def append_failures(spark: SparkSession, lake: Lake, events: DataFrame) -> DataFrame:
+    """Append the messages of failure events to the outbox and return the appended ones.
+
+    A run has one message.  Events without a run have one each; the outbox
+    keeps their event ids, so a repeated call appends nothing.
+    """
+    fresh = alerts.not_in_outbox(alerts.failure_messages(events), outbox(spark, lake))
+    if lk.path_exists(spark, lake.outbox):
+        sent = spark.read.schema("event_id bigint").parquet(lake.outbox).where("event_id IS NOT NULL")
+        fresh = fresh.join(sent, "event_id", "left_anti")
+    fresh = checkpointed(fresh.select("event_id", *alerts.OUTBOX_COLUMNS))
+    fresh.write.mode("append").parquet(lake.outbox)
+    return fresh
+
+
 def summary_alerts(summaries: DataFrame) -> DataFrame:
     """Flat alerts from stored run summaries."""
     return summaries.select(F.col("run_id").alias("pipeline_run_id"), F.explode("alerts").alias("a")).select(
@@ -320,20 +328,20 @@ def daily_batch(
     try:
         ingest_replies(spark, lake, responses)
         stage = "price_changes"
-        result = process_runs(spark, lake, ts, threshold)
+        result = process_runs(spark, lake, ts, threshold, strict=False)
         stage = "build_layers"
         rebuild_layers(spark, lake, ts)
         stage = "send_alerts"
-        summ = run_summaries(spark, lake).join(result.runs, "run_id", "left_semi")
-        hits = summary_alerts(summ)
+        hits = summary_alerts(run_summaries(spark, lake))
+        # Every stored run that has no message yet, also those of a batch that failed after processing them.
         append_outbox(spark, lake, alerts.alert_messages(hits))
-        return alerts.digests(result.runs, hits)
+        return alerts.digests(result.runs, hits.join(result.runs, F.col("pipeline_run_id") == F.col("run_id"), "left_semi"))
     except Exception as err:
         failure = spark.range(1).select(
             F.lit("failures").alias("channel"),
             F.lit(None).cast("string").alias("run_id"),
             F.lit(alerts.FAILURE_SUBJECT).alias("subject"),
-            F.to_json(F.struct(F.lit(stage).alias("stage"), F.lit(str(err)[:2000]).alias("message"))).alias("body"),
+            F.to_json(F.struct(F.lit(stage).alias("stage"), F.lit(str(err)).alias("message"))).alias("body"),
         )
         failure.write.mode("append").parquet(lake.outbox)
         raise
@@ -374,7 +382,12 @@ def price_changes_resume(spark: SparkSession, root: str, split: str | None = Non
     lake = _scratch_lake(spark, root)
     split = split or middle_run_id(spark, root)
     ts = fixed_clock(now)
-    first = process_runs(spark, lake, ts, before_run=split)
-    second = process_runs(spark, lake, ts)
-    process_runs(spark, lake, ts)
+    first = process_runs(spark, lake, ts, strict=False, before_run=split)
+    second = process_runs(spark, lake, ts, strict=False)
+    process_runs(spark, lake, ts, strict=False)
     return first.records.unionByName(second.records)
+
+
+def notify_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Append the failure messages of ``root`` to the outbox of a new lake folder and list them."""
+    return append_failures(spark, _scratch_lake(spark, root), tables.failure_events(spark, root))

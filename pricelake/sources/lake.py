@@ -16,6 +16,8 @@ otherwise wipe the table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
@@ -38,18 +40,6 @@ BRONZE_STORED = StructType(
     ]
 )
 
-# A stand-alone envelope file (one document naming its run in the body).
-BRONZE_DOCUMENT = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("ingested_at", StringType()),
-        StructField("source", StringType()),
-        StructField("currency", StringType()),
-        StructField("assets", ArrayType(StringType())),
-        StructField("data", VariantType()),
-    ]
-)
-
 DATE_PARTS = ["year", "month", "day"]
 
 
@@ -64,7 +54,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    return fs.getContentSummary(hpath).getFileCount() > 0
+    return fs.listFiles(hpath, True).hasNext()
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers under ``path`` (folders with _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for st in fs.listStatus(hpath):
+        m = re.fullmatch(r"version=(\d+)", st.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
 
 
 def _dated(df: DataFrame, ts_col: str) -> DataFrame:
@@ -86,39 +91,30 @@ def write_bronze(envelopes: DataFrame, path: str) -> None:
     """
     rows = _dated(
         envelopes.withColumn("_ts", F.to_timestamp("ingested_at")), "_ts"
-    ).select("ingested_at", "source", "currency", "assets", "data", *DATE_PARTS, "run_id")
+    )
+    # The text writer, since the JSON one would leave the partition column run_id out of the document.
+    document = F.to_json(F.struct("run_id", "ingested_at", "source", "currency", "assets", "data"), {"ignoreNullFields": "false"})
+    rows = rows.select(document.alias("value"), *DATE_PARTS, "run_id")
     (
         rows.repartition("run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", False)
         .partitionBy(*DATE_PARTS, "run_id")
-        .json(path)
+        .text(path)
     )
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Every stored envelope under ``path``; nothing when it is missing.
 
-    The schema is declared, so there is no inference pass; partition folders
-    supply ``run_id`` and the date parts.
+    The schema is declared, so there is no inference pass.  Partition folders
+    supply the date parts and ``run_id``; where the files have no folder for
+    each run, ``run_id`` comes from the document.  A file is one document,
+    on one line or many.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], BRONZE_STORED)
-    return spark.read.schema(BRONZE_STORED).option("basePath", path).json(path)
-
-
-def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Stand-alone envelope files, one whole JSON document per file, found
-    recursively; the run id comes from the document."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], BRONZE_DOCUMENT)
-    return (
-        spark.read.schema(BRONZE_DOCUMENT)
-        .option("multiLine", True)
-        .option("recursiveFileLookup", True)
-        .json(path)
-    )
+    return spark.read.schema(BRONZE_STORED).option("basePath", path).option("multiLine", True).json(path)
 
 
 def envelope_items(envelopes: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def test_empty_input_leaves_silver_untouched(spark, workdir):
 
 def test_rerun_of_operational_job_changes_nothing(spark, data_dir, workdir):
     lake = pipeline.Lake(workdir, os.path.join(data_dir, "odd"))
-    first = pipeline.process_runs(spark, lake, NOW)
+    first = pipeline.process_runs(spark, lake, NOW, strict=False)
     n = first.records.count()
     version = pipeline.current_version(spark, lake)
     second = pipeline.process_runs(spark, lake, NOW)
@@ -62,7 +62,7 @@ def test_rerun_of_operational_job_changes_nothing(spark, data_dir, workdir):
 def test_strict_mode_fails_before_any_write(spark, data_dir, workdir):
     lake = pipeline.Lake(workdir, os.path.join(data_dir, "odd"))
     with pytest.raises(pipeline.RejectedQuotes):
-        pipeline.process_runs(spark, lake, NOW, strict=True)
+        pipeline.process_runs(spark, lake, NOW)
     assert pipeline.current_version(spark, lake) == 0
     assert not os.path.exists(lake.operational)
 

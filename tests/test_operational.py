@@ -18,7 +18,7 @@ NOW = "2026-04-15T06:00:00Z"
 def replay(spark, runs, state, threshold=5.0):
     r, q = landed_tables(spark, runs)
     pending = changes.pending_runs(r, None)
-    valid = changes.valid_quotes(changes.parsed_quotes(changes.run_items(pending, q)))
+    valid = changes.valid_quotes(changes.run_items(pending, changes.parsed_quotes(q)))
     recs = changes.change_records(changes.run_replay(valid, state_table(spark, state)), F.lit(NOW).cast("timestamp"))
     return pending, recs, changes.threshold_alerts(recs, threshold)
 
