@@ -42,6 +42,7 @@ DIMENSIONS = 48
 NOISE = 10  # noise words for each word
 STEPS = 400
 RATE = 0.05
+GROUP_WORDS = 1 << 18
 
 
 def is_held_out(doc: int) -> bool:
@@ -124,14 +125,23 @@ def _classes(words: pa.Array, frequent: np.ndarray) -> np.ndarray:
     return found
 
 
-def _class_sequence(row: dict, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of all tokens of a block, ends of texts included; the classes before them; and where texts end."""
+def _class_sequences(row: dict, frequent: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A block's texts in groups of about ``GROUP_WORDS`` words, which bounds the arrays made for each word.
+
+    Yields the texts of the group, the places of their words in the block's list,
+    where each text ends among them, and, with the ends of texts as tokens, the
+    class of each token and of the one before.
+    """
     lengths = row["lengths"].flatten().to_numpy()
-    classes = _classes(row["words"].flatten(), frequent)[unpack(row["codes"][0].as_py())]
-    ends = np.cumsum(lengths)
-    classes = np.insert(classes, ends, END)
-    before = np.concatenate([[END], classes[:-1]])  # a text begins after an end
-    return classes, before, ends + np.arange(len(ends))
+    class_of = _classes(row["words"].flatten(), frequent).astype(np.int32)
+    codes, ends, low = unpack(row["codes"][0].as_py()), np.cumsum(lengths), 0
+    while low < len(lengths):
+        start = ends[low] - lengths[low]
+        high = max(low + 1, int(np.searchsorted(ends, start + GROUP_WORDS, "right")))
+        mine, end_at = codes[start : ends[high - 1]], ends[low:high] - start
+        classes = np.insert(class_of[mine], end_at, END)
+        yield slice(low, high), mine, end_at, classes, np.concatenate([[END], classes[:-1]])  # a text begins after an end
+        low = high
 
 
 def _count_pairs(frequent: np.ndarray):
@@ -142,9 +152,10 @@ def _count_pairs(frequent: np.ndarray):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch[name].slice(k, 1) for name in batch.schema.names}
-                classes, before, _ = _class_sequence(row, frequent)
-                learned = _training_words(row["docs"].flatten(), row["lengths"].flatten().to_numpy() + 1)
-                pairs += np.bincount((before * CLASSES + classes)[learned], minlength=len(pairs))
+                docs, lengths = row["docs"].flatten(), row["lengths"].flatten().to_numpy() + 1
+                for texts, _, _, classes, before in _class_sequences(row, frequent):
+                    learned = _training_words(docs[texts], lengths[texts])
+                    pairs += np.bincount((before * CLASSES + classes)[learned], minlength=len(pairs))
         used = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(pairs[used], pa.int64())], ["pair", "n"])
 
@@ -194,24 +205,25 @@ def _score(frequent: np.ndarray, table: np.ndarray, mass: np.ndarray, ends: int,
                 words, docs = row["words"].flatten(), row["docs"].flatten()
                 counts = np.zeros(len(words), np.int64)
                 counts[hash_order(words)[1]] = row["totals"].flatten().to_numpy()
-                classes, before, end_at = _class_sequence(row, frequent)
-                counts = np.insert(counts[unpack(row["codes"][0].as_py())], np.cumsum(row["lengths"].flatten().to_numpy()), ends)
-                starts = np.concatenate([[0], end_at[:-1] + 1])
-                seen = np.log10(counts + SMOOTHING)
-                base = seen - np.log10(n_tokens + SMOOTHING * (n_distinct + 1))
-                own = np.where((classes < FREQUENT) | (classes == END), 0.0, seen - mass[classes])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        docs,
-                        pa.array([is_held_out(doc) for doc in docs.to_pylist()]),
-                        pa.array(end_at + 1 - starts, pa.int64()),
-                        pa.array(np.add.reduceat(counts > 0, starts, dtype=np.int64)),
-                        pa.array(np.full(len(docs), n_tokens), pa.int64()),
-                        pa.array(np.add.reduceat(base, starts)),
-                        pa.array(np.add.reduceat(table[before, classes] + own, starts)),
-                    ],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+                for texts, mine, end_at, classes, before in _class_sequences(row, frequent):
+                    here = np.insert(counts[mine], end_at, ends)
+                    last = end_at + np.arange(len(end_at))
+                    starts = np.concatenate([[0], last[:-1] + 1])
+                    seen = np.log10(here + SMOOTHING)
+                    base = seen - np.log10(n_tokens + SMOOTHING * (n_distinct + 1))
+                    own = np.where((classes < FREQUENT) | (classes == END), 0.0, seen - mass[classes])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            docs[texts],
+                            pa.array([is_held_out(doc) for doc in docs[texts].to_pylist()]),
+                            pa.array(last + 1 - starts, pa.int64()),
+                            pa.array(np.add.reduceat(here > 0, starts, dtype=np.int64)),
+                            pa.array(np.full(len(starts), n_tokens), pa.int64()),
+                            pa.array(np.add.reduceat(base, starts)),
+                            pa.array(np.add.reduceat(table[before, classes] + own, starts)),
+                        ],
+                        ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                    )
 
     return score
 

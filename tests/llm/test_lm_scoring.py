@@ -6,9 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelake.llm import lm_scoring
+from pricelake.llm.word_blocks import list_of, pack
+from pricelake.llm.words import split_words
 
 
 def tokens(text):
@@ -37,6 +40,21 @@ def test_base_scores_and_held_out_fit(spark, data_dir):
     assert all(r.score < 0 and math.isfinite(r.score) for r in rows)
 
 
+def test_groups_of_texts_do_not_change_the_classes(monkeypatch):
+    texts = pa.array(["a b c a", None, "b b b b b b b", "", "c"])
+    words, lengths = split_words(texts)
+    row = {"lengths": list_of(lengths, [5]), "words": list_of(words.dictionary, [3]), "codes": pa.array([pack(words.indices.to_numpy())])}
+
+    def pairs():
+        groups = list(lm_scoring._class_sequences(row, np.empty(0, np.uint64)))
+        return [np.concatenate([g[k] for g in groups]).tolist() for k in (1, 3, 4)]
+
+    whole = pairs()
+    assert len(whole[1]) == 12 + 5
+    monkeypatch.setattr(lm_scoring, "GROUP_WORDS", 2)
+    assert pairs() == whole
+
+
 def test_class_probabilities_sum_to_one_and_beat_the_noise():
     rng = np.random.default_rng(0)
     pairs = rng.poisson(np.outer(rng.random(30), rng.random(30)) * 40) * (rng.random((30, 30)) < 0.3)
