@@ -30,11 +30,14 @@ from pricelake.llm.word_blocks import hash_order, list_of, packed, shard_bounds,
 OUTPUT_DOCS = 500
 
 
+def load_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
 
 
 def _deal(shards: int):
@@ -103,8 +106,8 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of each document, by the rank file ``ranks``."""
+def _encoded_blocks(docs: DataFrame, ranks: str) -> DataFrame:
+    """Blocks of documents, each with the ids of its distinct pieces."""
     blocks = packed(docs, cut_pieces, "pieces")
     shards = shard_count(blocks)
     dealt = blocks.select("block", "words").mapInArrow(_deal(shards), "shard bigint, block bigint, words array<binary>")
@@ -112,27 +115,38 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     parts = encoded.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "n_ids", "ids"))).alias("parts"))
     parts = parts.select("block", F.flatten("parts.n_ids").alias("n_ids"), F.flatten("parts.ids").alias("ids"))
     none = F.array().cast("array<int>")
-    joined = blocks.join(parts, "block", "left").withColumns({c: F.coalesce(c, none) for c in ("n_ids", "ids")})
-    return joined.mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+    return blocks.join(parts, "block", "left").withColumns({c: F.coalesce(c, none) for c in ("n_ids", "ids")})
 
 
-def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that ``ids`` stand for."""
+def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of each document, by the rank file ``ranks``."""
+    return _encoded_blocks(docs, ranks).mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+
 
+def _decode(ranks: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks)
-        table = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+        table = {rank: token for token, rank in load_ranks(ranks).items()}
         for batch in batches:
             texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) for ids in batch["ids"]]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
+    return decode
+
+
+DECODED = "doc_id bigint, ids array<int>, decoded binary"
+
+
+def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that ``ids`` stand for."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decode(ranks), DECODED)
 
 
 def encode_and_decode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` of each document; ``ranks`` defaults to the file for many languages in TOKENIZER_DIR."""
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode_documents(encode_documents(docs, path), path)
+    decode = _decode(path)
+    # Both steps in one Python process for each task, so the ids cross to it once.
+    return _encoded_blocks(docs, path).mapInArrow(lambda batches: decode(_assemble(batches)), DECODED)
 
 
 def byte_level_bpe(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,8 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(spark):
     encoding = byte_bpe.load_encoding(path)
     assert {r.doc_id: r.ids for r in rows} == {i: encoding.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert all(bytes(r.decoded) == (texts[r.doc_id] or "").encode() for r in rows)
+    apart = byte_bpe.decode_documents(byte_bpe.encode_documents(spark.createDataFrame(list(enumerate(texts)), SCHEMA), path), path)
+    assert sorted(apart.collect()) == sorted(rows)
 
 
 def test_empty_table_and_repeated_rows(spark, workdir):
