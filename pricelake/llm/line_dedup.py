@@ -5,6 +5,10 @@ HyperLogLog sketch per line hash estimates that number; sketches merge in
 partial aggregates, so a line that is in every document costs one sketch per
 task.  Lines whose estimate is near the threshold are counted exactly.
 
+A copied document takes all its lines to other sites, and they would all pass
+for boilerplate.  So the lines found are counted again, with one site for each
+group of documents that are copies or near copies of each other.
+
 Lines are compared without white space at their ends; blank lines always stay.
 A null site counts for nothing, a null text stays null, and a repeated row is
 cleaned like the first.  A document keeps its row even if no line is left.
@@ -15,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.jaccard_join import link_documents
 from pricelake.llm.tables import read_table, small_side, stored
 
 MIN_SITES = 10
@@ -42,15 +47,29 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").unionByName(exact)
 
 
+def one_site_per_group(hits: DataFrame, docs: DataFrame) -> DataFrame:
+    """``line`` and ``site`` of the first document that has the line, in each group of near copies.
+
+    ``hits`` has ``doc_id``, ``site`` and ``line``; only documents in it are compared.
+    """
+    ids = stored(hits.select("doc_id").distinct(), "documents-with-spread-lines")
+    groups = link_documents(docs.join(small_side(ids), "doc_id", "left_semi")).select("doc_id", "component_id").distinct()
+    named = hits.where("site IS NOT NULL").join(small_side(stored(groups, "copy-groups")), "doc_id")
+    return named.groupBy("line", "component_id").agg(F.min_by("site", "doc_id").alias("site")).select("line", "site")
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``n_removed``, the number of lines cut.
 
     All other columns come back unchanged, whatever their names.
     """
     lines = _lines(docs, site)
-    common = stored(boilerplate(lines, min_sites), "boilerplate")
+    spread = stored(boilerplate(lines, min_sites), "spread-lines")
+    hits = stored(lines.join(small_side(spread), "line"), "spread-line-places")
+    sites = stored(one_site_per_group(hits, docs), "line-sites")
+    common = stored(boilerplate(sites, min_sites), "boilerplate")
     # A document's own boilerplate lines, each once: only documents that have any appear.
-    hits = lines.join(small_side(common), "line").groupBy("doc_id").agg(F.collect_set("line").alias("cut"))
+    hits = hits.join(small_side(common), "line").groupBy("doc_id").agg(F.collect_set("line").alias("cut"))
     rows = docs.select("doc_id", F.struct("*").alias("row"), F.split("text", "\n").alias("lines"))
     left = F.filter("lines", lambda line: ~(line.rlike(r"[^ \t-\r]") & F.array_contains("cut", line_hash(line))))
     rows = rows.join(hits, "doc_id", "left").withColumn("left", F.when(F.col("cut").isNotNull(), left))
@@ -63,6 +82,6 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that at least ten sources share."""
+    """Every document without the lines that at least ten sources share, other than by copying whole documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(docs).select("doc_id", "n_removed", "text")

@@ -38,5 +38,17 @@ def test_lines_of_many_sites_go_and_all_others_stay(spark):
     assert "cut" in got.columns
 
 
+def test_copied_documents_keep_their_own_lines(spark):
+    rng = random.Random(1)
+    prose = lambda: "\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(9))
+    copied, edited = prose(), prose()
+    rows = [(k, f"s{k}", f"{copied}\nSubscribe to our newsletter", None, 0) for k in range(15)]
+    # Each near copy has another last word.
+    rows += [(20 + k, f"s{k}", f"{edited} end{k}", None, 0) for k in range(15)]
+    rows += [(40 + k, f"s{k}", f"{prose()}\nSubscribe to our newsletter", None, 0) for k in range(12)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {doc: text.replace("\nSubscribe to our newsletter", "") for doc, _, text, *_ in rows}
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
