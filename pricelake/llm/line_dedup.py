@@ -9,6 +9,11 @@ A copied document takes all its lines to other sites, and they would all pass
 for boilerplate.  So the lines found are counted again, with one site for each
 group of documents that are copies or near copies of each other.
 
+In a large table, ordinary short lines such as "And." are on many sites by
+chance.  So a line must also be in many more documents than one would expect
+from the number of lines of its length and from how often its words occur
+elsewhere.  A line without letters or digits has no such expectation.
+
 Lines are compared without white space at their ends; blank lines always stay.
 A null site counts for nothing, a null text stays null, and a repeated row is
 cleaned like the first.  A document keeps its row even if no line is left.
@@ -16,6 +21,10 @@ cleaned like the first.  A document keeps its row even if no line is left.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +32,10 @@ from pricelake.llm.jaccard_join import link_documents
 from pricelake.llm.tables import read_table, small_side, stored
 
 MIN_SITES = 10
+# Times the expected number of documents.  Words are not spread evenly over languages and lengths of lines,
+# so ordinary lines reach a few times that number.
+ABOVE_CHANCE = 30
+TEXTS = 500  # texts split into words at once
 SKETCH_BITS = 12
 # Four standard errors of a sketch with 2**12 registers.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -33,8 +46,8 @@ def line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    lines = docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.col("line").rlike(r"[^ \t-\r]")).select("doc_id", "site", line_hash(F.col("line")).alias("line"))
+    lines = docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("text"))
+    return lines.where(F.col("text").rlike(r"[^ \t-\r]")).select("doc_id", "site", "text", line_hash(F.col("text")).alias("line"))
 
 
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -48,7 +61,7 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def one_site_per_group(hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """``line`` and ``site`` of the first document that has the line, in each group of near copies.
+    """``line`` and ``site`` of the first document that has the line, in each group of near copies.  One row is one group.
 
     ``hits`` has ``doc_id``, ``site`` and ``line``; only documents in it are compared.
     """
@@ -58,6 +71,57 @@ def one_site_per_group(hits: DataFrame, docs: DataFrame) -> DataFrame:
     return named.groupBy("line", "component_id").agg(F.min_by("site", "doc_id").alias("site")).select("line", "site")
 
 
+def _words(lines: pa.Array) -> pa.ListArray:
+    """The words of each line in small letters; empty ones may stand at its ends."""
+    return pc.split_pattern_regex(pc.utf8_lower(lines), r"[^\pL\pM\pN]+")
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each ``word`` occurs, and under a null word, how many lines have ``size`` words."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            lines = pc.split_pattern(batch["text"].slice(start, TEXTS), "\n").flatten()
+            words = _words(lines)
+            real = pc.not_equal(words.flatten(), "")
+            used = pc.list_parent_indices(words).filter(real)
+            found = words.flatten().filter(real).value_counts()
+            sizes = used.value_counts().field("counts").value_counts()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.concat_arrays([found.field("values"), pa.nulls(len(sizes), pa.string())]),
+                    pa.concat_arrays([pa.nulls(len(found), pa.int64()), sizes.field("values")]),
+                    pa.concat_arrays([found.field("counts"), sizes.field("counts")]),
+                ],
+                ["word", "size", "n"],
+            )
+
+
+def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [[w for w in line if w] for line in _words(batch["text"]).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["line"], batch["places"], pa.array(words, pa.list_(pa.string()))], ["line", "places", "words"])
+
+
+def expected_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``line`` and ``expected``: how many documents would have the line if words fell into lines at random.
+
+    ``lines`` has ``line``, its ``text`` and ``places``, the number of times that
+    it occurs in ``docs``; its words there don't count.  Lines without words are left out.
+    """
+    split = lines.select("line", "places", "text").mapInArrow(_split_lines, "line bigint, places bigint, words array<string>")
+    split = stored(split.select("line", "places", F.size("words").cast("long").alias("size"), F.explode("words").alias("word")), "line-words")
+    counts = docs.select("text").mapInArrow(_count_words, "word string, size bigint, n bigint")
+    counts = stored(counts.groupBy("word", "size").agg(F.sum("n").alias("n")), "word-counts")
+    sizes = counts.where("word IS NULL").select("size", F.col("n").alias("n_lines"))
+    total = sizes.agg(F.sum(F.col("size") * F.col("n_lines"))).first()[0] or 1
+    words = split.groupBy("line", "places", "size", "word").agg(F.count("*").alias("times"))
+    words = words.join(counts.where("word IS NOT NULL").select("word", "n"), "word")
+    elsewhere = F.col("n") - F.col("places") * F.col("times")
+    chance = F.when(elsewhere > 0, F.col("times") * F.log(elsewhere / total)).otherwise(float("-inf"))
+    words = words.groupBy("line", "size").agg(F.sum(chance).alias("chance"))
+    return words.join(sizes, "size").select("line", (F.col("n_lines") * F.exp("chance")).alias("expected"))
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``n_removed``, the number of lines cut.
 
@@ -67,7 +131,12 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     spread = stored(boilerplate(lines, min_sites), "spread-lines")
     hits = stored(lines.join(small_side(spread), "line"), "spread-line-places")
     sites = stored(one_site_per_group(hits, docs), "line-sites")
-    common = stored(boilerplate(sites, min_sites), "boilerplate")
+    wide = stored(boilerplate(sites, min_sites), "wide-lines")
+    known = hits.join(small_side(wide), "line").groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("places"))
+    expected = expected_documents(stored(known, "wide-line-texts"), docs)
+    found = sites.join(small_side(wide), "line").groupBy("line").agg(F.count("*").alias("found"))
+    common = found.join(expected, "line", "left").where(F.col("found") > ABOVE_CHANCE * F.coalesce("expected", F.lit(0.0)))
+    common = stored(common.select("line"), "boilerplate")
     # A document's own boilerplate lines, each once: only documents that have any appear.
     hits = hits.join(small_side(common), "line").groupBy("doc_id").agg(F.collect_set("line").alias("cut"))
     rows = docs.select("doc_id", F.struct("*").alias("row"), F.split("text", "\n").alias("lines"))
@@ -82,6 +151,6 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that at least ten sources share, other than by copying whole documents."""
+    """Every document without the lines that at least ten sources share, other than by chance or by copying whole documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(docs).select("doc_id", "n_removed", "text")

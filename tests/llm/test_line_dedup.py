@@ -50,5 +50,17 @@ def test_copied_documents_keep_their_own_lines(spark):
     assert got == {doc: text.replace("\nSubscribe to our newsletter", "") for doc, _, text, *_ in rows}
 
 
+def test_short_lines_that_are_common_by_chance_stay(spark):
+    rng = random.Random(2)
+    words = ["and", "the", "to", *(f"w{k}" for k in range(60))]
+    rows = []
+    for doc in range(300):
+        lines = [" ".join(rng.choices(words, [40, 40, 40] + [3] * 60, k=rng.choice([1, 9, 12]))).capitalize() + "." for _ in range(8)]
+        rows.append((doc, f"s{doc % 30}", "\n".join([*lines, "Imprint"] if doc % 3 else lines), None, 0))
+    assert len({source for _, source, text, *_ in rows if "And." in text.split("\n")}) >= 10
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {doc: text.removesuffix("\nImprint") for doc, _, text, *_ in rows}
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
