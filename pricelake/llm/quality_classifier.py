@@ -7,7 +7,7 @@ size of the corpus.  N-gram counts are sharded by n-gram; joins with the counts
 their contexts and of their endings give the probabilities.
 
 A document is kept if its perplexity is at most that of nearly all trusted
-documents of its language, with a margin.  Languages without trusted documents
+documents of its language.  Languages without trusted documents
 use the threshold over all languages.  A null or empty text has no perplexity
 and isn't kept.  Repeated rows are judged each; a document with several labels
 is trusted if one of them is good and none is bad.
@@ -27,7 +27,6 @@ from pricelake.llm.tables import read_table, small_side, stored
 ORDER = 4
 KINDS = 32
 QUANTILE = 0.995
-MARGIN = 1.5
 CHUNK = 1 << 23  # bytes of text handled at once
 
 
@@ -144,14 +143,16 @@ def perplexity(docs: DataFrame, table: np.ndarray, keep: tuple[str, ...] = ("doc
     return rows.mapInArrow(score, f"{schema}, perplexity double")
 
 
-def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id``, ``perplexity``, the ``threshold`` of the document's language, and ``kept``."""
     trusted = stored(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"), "trusted")
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     table = train(docs.join(small_side(trusted), "doc_id", "left_semi"))
     scored = stored(perplexity(docs, table, ("doc_id", "lang")), "perplexities")
     good = scored.join(small_side(trusted), "doc_id", "left_semi")
-    limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")
+    # About 1/n of all good texts lie above the highest of n trusted ones, so very few of them get some room.
+    room = 1 + 0.5 / F.greatest(F.count("perplexity"), F.lit(1))
+    limit = (F.percentile_approx("perplexity", quantile, 10_000) * room).alias("threshold")
     overall = good.agg(limit).first()[0]
     limits = good.groupBy("lang").agg(limit)
     scored = scored.join(limits, "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))

@@ -59,6 +59,13 @@ def test_keeps_documents_labelled_as_good(spark, data_dir):
     assert bad < good - 0.2
 
 
+def test_keeps_few_documents_labelled_as_bad(spark, data_dir):
+    rows = quality_classifier.quality_classifier(spark, f"{data_dir}/sf0.1").toPandas()
+    rows = rows.merge(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").toPandas(), on="doc_id")
+    assert rows[rows.quality == 0].kept.mean() < 0.15
+    assert rows[rows.quality == 1].kept.mean() > 0.99
+
+
 def test_odd_documents(spark):
     text = "The river runs past the old mill. "
     docs = [(1, text * 3, "en"), (2, None, "en"), (3, "", None), (4, "%%##@@ 99$$ ZZQQ", "en"), (5, text, None), (1, text * 3, "en")]
