@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +33,12 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     Beyond ``max_rows`` the table is returned as it is, and the join shuffles.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def summed(df: DataFrame, column: str) -> np.ndarray:
+    """The sum of all rows' arrays of whole numbers in ``column``, element by element.
+
+    All arrays have the same length, which must not grow with the data.
+    """
+    places = df.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("total"))
+    return np.array([row.total for row in places.orderBy("pos").collect()], np.int64)
