@@ -27,6 +27,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_in_buckets(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
+    """Like ``stored``, in buckets by ``column``: a join on it then shuffles only its other side."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, name)
+    table = folder.rsplit("/", 1)[1].replace("-", "_")
+    df.write.bucketBy(buckets, column).option("path", folder).option("compression", "zstd").saveAsTable(table)
+    result = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name, which this call made: the files stay
+    return result
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored, narrow table for broadcast if its counted rows allow it.
 
