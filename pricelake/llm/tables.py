@@ -28,8 +28,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def stored_in_buckets(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
-    """Like ``stored``, in buckets by ``column``: a join on it then shuffles only its other side."""
+    """Like ``stored``, in buckets by ``column``: a join on it then shuffles only its other side.
+
+    There are at least as many buckets as shuffle partitions; with fewer, Spark would shuffle both sides.
+    """
     spark = df.sparkSession
+    buckets = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = scratch_folder(spark, name)
     table = folder.rsplit("/", 1)[1].replace("-", "_")
     df.write.bucketBy(buckets, column).option("path", folder).option("compression", "zstd").saveAsTable(table)
