@@ -212,6 +212,35 @@ def threshold_alerts(changes: DataFrame, threshold: float = 5.0) -> DataFrame:
     return changes.where(hit).select(*ALERT_COLUMNS)
 
 
+def alert_corrections(valid: DataFrame, state: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Alerts that would have been other ones, had every run landed in time.
+
+    Each valid quote has two previous prices: the right one, with runs in run
+    id order, and the one compared with when runs were taken as they arrived
+    (``landed_at``, ties by run id).  Returned are quotes that alert in one
+    order only ('missed' or 'false'), or in both from different prices ('wrong_change').
+
+    The second replay runs over the result of the first, so no join brings them together.
+    """
+    right = run_replay(valid, state).withColumnRenamed("previous_price", "right_price")
+    both = run_replay(right, state, ["landed_at", *REPLAY_ORDER]).withColumnRenamed("previous_price", "sent_price")
+    due = reaches_threshold(F.col("price"), F.col("right_price"), F.lit(threshold))
+    sent = reaches_threshold(F.col("price"), F.col("sent_price"), F.lit(threshold))
+    issue = (
+        F.when(due & ~sent, F.lit("missed"))
+        .when(sent & ~due, F.lit("false"))
+        .when(due & sent & (F.col("right_price") != F.col("sent_price")), F.lit("wrong_change"))
+    )
+    return both.select(
+        "pipeline_run_id",
+        "pos",
+        "asset_symbol",
+        issue.alias("issue"),
+        operational_change(F.col("price"), F.col("right_price"))[1].alias("right_change_pct"),
+        operational_change(F.col("price"), F.col("sent_price"))[1].alias("sent_change_pct"),
+    ).where(F.col("issue").isNotNull())
+
+
 def latest_state(
     state: DataFrame, changes: DataFrame, now: Column, stored: bool = False, order: list[str] | None = None
 ) -> DataFrame:

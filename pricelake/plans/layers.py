@@ -15,8 +15,8 @@ from pricelake.functions import field_text, iso_stamp, price_double, price_exact
 from pricelake.functions import normalize_symbol as fn_normalize
 from pricelake.functions import parse_quote_time as fn_parse_time
 from pricelake.functions import quote_time_fallback as fn_time_fallback
-from pricelake.operators import envelope, gold, silver
-from pricelake.session import now_column, prepare_session
+from pricelake.operators import coverage, envelope, gold, silver, trends
+from pricelake.session import checkpointed, now_column, prepare_session
 from pricelake.sources import tables
 
 
@@ -72,6 +72,21 @@ def gold_last_close(spark: SparkSession, root: str, now: dt.datetime | str | Col
     return gold.build_gold(silver_table(spark, root, ts), ts, close="last")
 
 
+def price_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly changes of each symbol's daily close, with its 30-day mean, high and low."""
+    return trends.price_trends(silver_table(spark, root))
+
+
+def price_spikes(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    """Single quotes far off both of their neighbours, and whether they set a day's close."""
+    return trends.price_spikes(checkpointed(silver_table(spark, root)), factor)
+
+
+def asset_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each configured asset was requested and delivered, and since when it is missing."""
+    return coverage.asset_coverage(*_landed(spark, root))
+
+
 def _items(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     return envelope.distinct_items(tables.bronze_quotes(spark, root))

@@ -97,6 +97,12 @@ def threshold_alerts(spark: SparkSession, root: str, threshold: float = 5.0) ->
     return changes.threshold_alerts(recs, threshold)
 
 
+def alert_corrections(spark: SparkSession, root: str, threshold: float = 5.0) -> DataFrame:
+    """Alerts of pending runs that late landings made false, missing or wrong."""
+    valid = changes.valid_quotes(_pending_items(spark, root)[1])
+    return changes.alert_corrections(valid, tables.price_state(spark, root), threshold)
+
+
 def latest_price_upsert(spark: SparkSession, root: str, now: Clock = None) -> DataFrame:
     """Price state after replaying every pending run."""
     _, recs = record_table(spark, root, now)
