@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelake import schemas
 from pricelake.config import LakeConfig
@@ -28,6 +29,7 @@ from pricelake.plans.operational import Clock
 from pricelake.session import checkpointed, now_column, prepare_session
 from pricelake.sources import lake as lk
 from pricelake.sources import tables
+from pricelake.streaming import incremental
 
 SUMMARY_ALERT = "array<struct<pos:int,asset_symbol:string,asset_name:string,price_usd:double,daily_change_pct:double,daily_change_abs:double>>"
 
@@ -113,11 +115,22 @@ def _commit(spark: SparkSession, lake: Lake, state: DataFrame | None, led: DataF
 
 # ---------------------------------------------------------------- landed input
 
-def landed(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """All landed runs and items: the seed tables plus the lake's bronze."""
+def landed(spark: SparkSession, lake: Lake, done: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """All landed runs and items: the seed tables plus the lake's bronze.
+
+    Runs in ``done`` are left out of the lake's bronze, whose other run folders alone are read.
+    """
     runs = tables.bronze_runs(spark, lake.seed)
     quotes = tables.bronze_quotes(spark, lake.seed)
     stored = lk.read_bronze(spark, lake.bronze)
+    if done is not None:
+        stored = lk.only_values(stored, "run_id", lk.stored_run_ids(spark, lake.bronze).join(done, "run_id", "left_anti"))
+    own_runs, own_items = bronze_tables(lake, stored)
+    return runs.unionByName(own_runs), quotes.unionByName(own_items)
+
+
+def bronze_tables(lake: Lake, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers and items of stored bronze documents, as the landed tables have them."""
     key = partition_key(lake.config.bronze_prefix, F.to_timestamp("ingested_at"), F.col("run_id"))
     own_runs = stored.select(
         key.alias("raw_key"),
@@ -128,10 +141,7 @@ def landed(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
         "assets",
         F.to_timestamp("ingested_at").alias("landed_at"),
     )
-    own_items = lk.envelope_items(stored.withColumn("raw_key", key)).join(
-        own_runs.select("run_id", "raw_key"), "run_id"
-    ).select("raw_key", "pos", "item")
-    return runs.unionByName(own_runs), quotes.unionByName(own_items)
+    return own_runs, lk.envelope_items(stored.withColumn("raw_key", key), "raw_key")
 
 
 # ---------------------------------------------------------------- ingest
@@ -161,6 +171,31 @@ def ingest_replies(spark: SparkSession, lake: Lake, responses: DataFrame) -> Dat
     return runs.select(*ingest.INGEST_COLUMNS)
 
 
+def import_archive(spark: SparkSession, lake: Lake, archive: str, now: Clock = None) -> DataFrame:
+    """Bring an archive of JSON documents, one for each run, into the lake.
+
+    Every run lands in bronze with its payload untouched, gets a ledger row or has its
+    location and record count corrected, and joins silver and gold.  A
+    processed run stays processed.  Runs that bronze already holds are not
+    written again, so a repeated import changes nothing and one that was stopped is completed.
+    Returns each run's id, ingest time, folder, record count and status.
+    """
+    prepare_session(spark)
+    ts = fixed_clock(now)
+    documents = ingest.archived_runs(lk.read_archive(spark, archive))
+    fresh = documents.join(lk.stored_run_ids(spark, lake.bronze), "run_id", "left_anti")
+    lk.write_bronze(fresh, lake.bronze)
+    found = checkpointed(ingest.archive_index(documents, lake.config.bronze_prefix))
+    led = run_ledger(spark, lake)
+    corrected = checkpointed(ledger.ledger_import(led, found, lake.config.raw_bucket, lake.config.trigger_source))
+    if not corrected.exceptAll(led.select(*ledger.LEDGER_COLUMNS)).isEmpty():
+        _commit(spark, lake, None, corrected)
+    stored = lk.read_bronze(spark, lake.bronze).join(found.select("run_id"), "run_id", "left_semi")
+    runs, items = bronze_tables(lake, stored)
+    incremental.refresh_layers(spark, lake.silver, lake.gold, checkpointed(runs), items, ts)
+    return found.join(corrected.select("run_id", "status"), "run_id")
+
+
 # ---------------------------------------------------------------- operational
 
 class RejectedQuotes(RuntimeError):
@@ -208,16 +243,43 @@ def process_runs(
     """
     prepare_session(spark)
     threshold = lake.config.threshold_pct if threshold is None else threshold
-    ts = fixed_clock(now)
-    runs, quotes = arrived if arrived is not None else landed(spark, lake)
+    led = run_ledger(spark, lake)
+    runs, quotes = arrived if arrived is not None else landed(spark, lake, led.where("status = 'PROCESSED'").select("run_id"))
     order = ["landed_at", "pipeline_run_id", "pos"] if arrived is not None else None
-    base = current_version(spark, lake)
-    led = run_ledger(spark, lake, base)
     pending = changes.pending_runs(runs, led)
     if before_run is not None:
         pending = pending.where(F.col("run_id") < F.lit(before_run))
     pending = checkpointed(pending)
-    parsed = checkpointed(changes.run_items(pending, changes.parsed_quotes(quotes)))
+    stopped = stopped_attempt(spark, lake)
+    if stopped is None:
+        return _process(spark, lake, pending, quotes, fixed_clock(now), threshold, strict, order)
+    # Runs of a job that was stopped get its clock reading again, so their folders are replaced, not doubled.
+    again = pending.join(stopped, "run_id", "left_semi")
+    rest = checkpointed(pending.join(stopped, "run_id", "left_anti"))
+    first = _process(spark, lake, checkpointed(again), quotes, now_column(stopped.first().started_at), threshold, strict, order)
+    then = _process(spark, lake, rest, quotes, fixed_clock(now), threshold, strict, order)
+    return OperationalResult(first.records.unionByName(then.records), first.runs.unionByName(then.runs))
+
+
+def _attempts(spark: SparkSession, lake: Lake) -> str:
+    return lake.path("state", "attempts", f"version={current_version(spark, lake) + 1}")
+
+
+def stopped_attempt(spark: SparkSession, lake: Lake) -> DataFrame | None:
+    """Runs (``run_id``, ``started_at``) of a job that began to write the next version but did not commit it."""
+    path = _attempts(spark, lake)
+    found = lk.read_table(spark, path, StructType().add("run_id", "string").add("started_at", "timestamp"))
+    return None if found.isEmpty() else found
+
+
+def _process(
+    spark: SparkSession, lake: Lake, pending: DataFrame, quotes: DataFrame, ts: Column, threshold: float, strict: bool, order: list[str] | None
+) -> OperationalResult:
+    """Process the given landings, all with one clock reading, and commit the next version."""
+    base = current_version(spark, lake)
+    led = run_ledger(spark, lake, base)
+    items = lk.only_values(quotes, "raw_key", pending.select("raw_key"))
+    parsed = checkpointed(changes.run_items(pending, changes.parsed_quotes(items)))
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select("pipeline_run_id", "pos", "item", "reject_reason")
     if strict and not rejects.isEmpty():
         raise RejectedQuotes("pending runs hold invalid quotes; nothing was written")
@@ -226,6 +288,8 @@ def process_runs(
         empty = changes.change_records(changes.first_quotes(changes.valid_quotes(parsed)), ts)
         return OperationalResult(empty.select(*changes.RECORD_COLUMNS), run_ids)
 
+    if stopped_attempt(spark, lake) is None:
+        pending.select("run_id", ts.alias("started_at")).write.mode("overwrite").parquet(_attempts(spark, lake))
     state = price_state(spark, lake, base)
     recs = checkpointed(changes.change_records(changes.run_replay(changes.valid_quotes(parsed), state, order), ts))
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pipeline_run_id").parquet(
@@ -290,13 +354,15 @@ def append_outbox(spark: SparkSession, lake: Lake, messages: DataFrame) -> DataF
     return fresh
 
 
-def append_failures(spark: SparkSession, lake: Lake, events: DataFrame) -> DataFrame:
+def append_failures(
+    spark: SparkSession, lake: Lake, events: DataFrame, order: tuple[str, str] = ("failed_at", "event_id")
+) -> DataFrame:
     """Append the messages of failure events to the outbox and return the appended ones.
 
-    A run has one message.  Events without a run have one each; the outbox
+    A run has one message, that of its first event in ``order``.  Events without a run have one each; the outbox
     keeps their event ids, so a repeated call appends nothing.
     """
-    fresh = alerts.not_in_outbox(alerts.failure_messages(events), outbox(spark, lake))
+    fresh = alerts.not_in_outbox(alerts.failure_messages(events, order), outbox(spark, lake))
     if lk.path_exists(spark, lake.outbox):
         sent = spark.read.schema("event_id bigint").parquet(lake.outbox).where("event_id IS NOT NULL")
         fresh = fresh.join(sent, "event_id", "left_anti")
@@ -305,6 +371,29 @@ def append_failures(spark: SparkSession, lake: Lake, events: DataFrame) -> DataF
     return fresh
 
 
+def append_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame) -> DataFrame:
+    """Append the messages of failure events as they are delivered, and return the appended ones.
+
+    Only an event's first delivery counts, also across calls: the ids of all
+    delivered events are kept, even of those that gave no message.  They are stored last, so a
+    call repeated after a stop finds the same events and appends what is missing.
+    """
+    path = lake.path("state", "delivered_failures")
+    known = lk.read_table(spark, path, StructType().add("event_id", "long"))
+    first = checkpointed(alerts.first_deliveries(deliveries).join(known, "event_id", "left_anti"))
+    appended = append_failures(spark, lake, first, ("arrived_at", "delivery_id"))
+    first.select("event_id").write.mode("append").parquet(path)
+    return appended
+
+
+def failures_sent(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Failure messages that this lake's jobs have appended, with their events."""
+    schema = StructType().add("event_id", "long")
+    for column in alerts.OUTBOX_COLUMNS:
+        schema = schema.add(column, "string")
+    return lk.read_table(spark, lake.outbox, schema).where("event_id IS NOT NULL")
+
+
 def summary_alerts(summaries: DataFrame) -> DataFrame:
     """Flat alerts from stored run summaries."""
     return summaries.select(F.col("run_id").alias("pipeline_run_id"), F.explode("alerts").alias("a")).select(
@@ -363,8 +452,10 @@ def daily_batch_report(spark: SparkSession, root: str, now: Clock = None, thresh
 
 
 def middle_run_id(spark: SparkSession, root: str) -> str:
-    """Run id halfway in time between the first and last landed run."""
+    """Run id halfway in time between the first and last landed run; empty text if none has landed."""
     row = tables.bronze_runs(spark, root).agg(F.min("run_id").alias("a"), F.max("run_id").alias("b")).first()
+    if row["a"] is None:
+        return ""
     fmt = "%Y%m%dT%H%M%SZ"
     a = dt.datetime.strptime(row["a"], fmt)
     b = dt.datetime.strptime(row["b"], fmt)
@@ -380,7 +471,7 @@ def price_changes_resume(spark: SparkSession, root: str, split: str | None = Non
     records of both invocations.
     """
     lake = _scratch_lake(spark, root)
-    split = split or middle_run_id(spark, root)
+    split = middle_run_id(spark, root) if split is None else split
     ts = fixed_clock(now)
     first = process_runs(spark, lake, ts, strict=False, before_run=split)
     second = process_runs(spark, lake, ts, strict=False)

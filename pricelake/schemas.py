@@ -162,6 +162,16 @@ FAILURE_EVENTS = _struct(
     ("event", StringType()),
 )
 
+# Failure events as they arrive: an event may be delivered more than once.
+FAILURE_DELIVERIES = _struct(
+    ("delivery_id", LongType()),
+    ("arrived_at", TimestampType()),
+    ("event_id", LongType()),
+    ("failed_at", TimestampType()),
+    ("run_id", StringType()),
+    ("event", StringType()),
+)
+
 API_RESPONSES = _struct(
     ("response_id", LongType()),
     ("fetched_at", TimestampType()),
@@ -179,6 +189,7 @@ __all__ = [
     "BRONZE_QUOTES",
     "BRONZE_RUNS",
     "CHANGE",
+    "FAILURE_DELIVERIES",
     "FAILURE_EVENTS",
     "GOLD",
     "OPERATIONAL",

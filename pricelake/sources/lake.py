@@ -16,7 +16,9 @@ otherwise wipe the table.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,50 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def stored_run_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Run ids of the stored bronze documents, from the listing alone: no file is opened."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "run_id string")
+    files = spark.read.format("binaryFile").option("basePath", path).option("recursiveFileLookup", True).load(path)
+    run = F.regexp_extract("path", "/run_id=([^/]+)/", 1)
+    return files.where(F.col("length") > 1).select(run.alias("run_id")).where("run_id != ''").distinct()
+
+
+LISTED_VALUES = 1_000
+
+
+def only_values(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the distinct, non-null values of ``wanted``'s only column.
+
+    Up to ``LISTED_VALUES`` values become a literal list, so that a scan skips the
+    partitions and row groups without them.  More values are joined.
+    """
+    name = wanted.columns[0]
+    wanted = wanted.where(F.col(name).isNotNull()).distinct()
+    listed = [row[0] for row in wanted.limit(LISTED_VALUES + 1).collect()]
+    if len(listed) <= LISTED_VALUES:
+        return df.where(F.col(column).isin(listed))
+    return df.join(wanted.withColumnRenamed(name, column), column, "left_semi")
+
+
+def dates_of(df: DataFrame) -> list:
+    """The distinct ``as_of_date`` values, null included: at most one for each calendar day."""
+    return [row[0] for row in df.select("as_of_date").distinct().collect()]
+
+
+def on_dates(df: DataFrame, dates: list) -> DataFrame:
+    """Rows on the given dates; a partitioned table is read on those alone."""
+    day = F.col("as_of_date")
+    on = day.isin([d for d in dates if d is not None])
+    return df.where(on | day.isNull() if None in dates else on)
+
+
+def off_dates(df: DataFrame, dates: list) -> DataFrame:
+    """Rows on all other dates."""
+    listed = F.col("as_of_date").isin([d for d in dates if d is not None])
+    return df.where(~F.coalesce(listed, F.lit(None in dates)))
+
+
 def _dated(df: DataFrame, ts_col: str) -> DataFrame:
     ts = F.col(ts_col)
     return (
@@ -117,11 +163,18 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BRONZE_STORED).option("basePath", path).option("multiLine", True).json(path)
 
 
-def envelope_items(envelopes: DataFrame) -> DataFrame:
-    """One row per payload element: run id, 0-based pos and the item text."""
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every JSON document under ``path`` at any folder depth, one for each file, with its ``file``."""
+    document = StructType([f for f in BRONZE_STORED.fields if f.name not in DATE_PARTS])
+    files = spark.read.schema(document).option("recursiveFileLookup", True).option("multiLine", True).json(path)
+    return files.select("*", F.col("_metadata.file_path").alias("file"))
+
+
+def envelope_items(envelopes: DataFrame, key: str = "run_id") -> DataFrame:
+    """One row per payload element: its document's ``key``, 0-based pos and the item text."""
     arr = F.try_variant_get(F.col("data"), "$", "array<variant>")
-    return envelopes.select("run_id", F.posexplode(arr).alias("pos", "_v")).select(
-        "run_id", F.col("pos").cast("int").alias("pos"), F.to_json("_v").alias("item")
+    return envelopes.select(key, F.posexplode(arr).alias("pos", "_v")).select(
+        key, F.col("pos").cast("int").alias("pos"), F.to_json("_v").alias("item")
     )
 
 
@@ -198,5 +251,43 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def replace_dates(rows: DataFrame, path: str, dates: list) -> None:
+    """Replace the given dates of the table at ``path`` by ``rows``; dates without rows end up empty.
+
+    ``rows`` must be stored elsewhere and lie on the given dates only.
+    """
+    left = dates_of(rows)
+    if left:
+        overwrite_partitions(rows, path, "as_of_date")
+    elif off_dates(read_table(rows.sparkSession, path, rows.schema), dates).isEmpty():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("as_of_date").parquet(path)
+        return
+    nothing = rows.drop("as_of_date").limit(0)
+
+    def clear(day: dt.date | None) -> None:
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        nothing.write.mode("overwrite").parquet(f"{path}/as_of_date={folder}")
+
+    with ThreadPoolExecutor(16) as pool:  # each is a job of its own without any rows
+        list(pool.map(clear, set(dates) - set(left)))
+
+
+def clear_runs(envelopes: DataFrame, path: str) -> None:
+    """Leave the folders of the given runs without a document.
+
+    ``envelopes`` are stored ones, with their date parts and ``run_id``.  All
+    folders are replaced by one write, each by a file without content.
+    """
+    (
+        envelopes.select(F.lit("").alias("value"), *DATE_PARTS, "run_id")
+        .repartition("run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("lineSep", " ")
+        .partitionBy(*DATE_PARTS, "run_id")
+        .text(path)
+    )
+
+
 def partition_counts(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))

@@ -17,6 +17,7 @@ _TABLES = {
     "price_state": schemas.PRICE_STATE,
     "run_ledger": schemas.RUN_LEDGER,
     "failure_events": schemas.FAILURE_EVENTS,
+    "failure_deliveries": schemas.FAILURE_DELIVERIES,
     "outbox_messages": schemas.OUTBOX,
 }
 
@@ -57,5 +58,9 @@ def failure_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "failure_events")
 
 
+def failure_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "failure_deliveries")
+
+
 def outbox_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "outbox_messages")

@@ -59,6 +59,14 @@ def state_table(spark, rows):
     return spark.createDataFrame(full, schemas.PRICE_STATE)
 
 
+def assert_same_gold(got, want):
+    """Equal gold rows but for their stamps; means may differ in their last digits, as the order of summing does."""
+    columns = [c for c in want.columns if c not in ("gold_processed_at", "avg_price_usd")]
+    rows = [sorted(((str([r[c] for c in columns] + [r.avg_price_usd is None]), r.avg_price_usd or 0.0) for r in df.collect()), key=lambda r: r[0]) for df in (got, want)]
+    assert [key for key, _ in rows[0]] == [key for key, _ in rows[1]]
+    assert [mean for _, mean in rows[0]] == pytest.approx([mean for _, mean in rows[1]], rel=1e-12)
+
+
 def quote(id_, symbol, name, price, last_updated="2026-04-14T06:00:00Z"):
     import json
 
