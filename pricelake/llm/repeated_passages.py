@@ -30,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ SLICE = 200_000  # windows hashed at a time
 
 BLOCKS = "block bigint, docs array<bigint>, lengths array<bigint>, text binary"
 STRINGS = (
-    "block bigint, share bigint, numbers array<int>, firsts array<bigint>, skips array<int>, strings array<binary>, "
-    "starts array<int>, lengths array<int>"
+    "block bigint, share bigint, numbers array<int>, firsts array<bigint>, skips array<int>, lengths array<int>, "
+    "text binary, starts array<int>"
 )
 FOUND = "block bigint, numbers array<int>, lows array<int>, highs array<int>"
 
@@ -176,6 +177,24 @@ def pick(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(flat)])
 
 
+def joined_strings(strings: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The length of each string, and the bytes of each ``counts`` strings in a row, compressed."""
+    strings = pa.concat_arrays([strings])
+    lengths = pc.binary_length(strings).to_numpy(zero_copy_only=False)
+    text = memoryview(strings.buffers()[2] or b"")
+    bounds = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
+    zstd = zstandard.ZstdCompressor(level=1)
+    return lengths.astype(np.int32), pa.array([zstd.compress(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
+
+def single_strings(texts: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The strings that ``joined_strings`` has joined."""
+    zstd = zstandard.ZstdDecompressor()
+    text = b"".join(zstd.decompress(part.as_buffer()) for part in texts)
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+
+
 def least_of(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     least = np.full(size, 2**63 - 1)
     np.minimum.at(least, groups, values)
@@ -213,7 +232,7 @@ def dealt_strings(blocks: DataFrame, common: DataFrame, key_shares: int, shares:
                 owner[numbers] = (numbered(keys, shares) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(owner, kind="stable")
                 owners, counts = np.unique(owner, return_counts=True)
-                none = np.zeros(len(owners), np.int64)
+                size, joined = joined_strings(strings.dictionary.take(pa.array(order)), counts)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "block": pa.array([block.as_py()] * (len(owners) + 1), pa.int64()),
@@ -221,9 +240,9 @@ def dealt_strings(blocks: DataFrame, common: DataFrame, key_shares: int, shares:
                         "numbers": list_of(np.concatenate([order, numbers]).astype(np.int32), np.append(counts, len(numbers))),
                         "firsts": list_of(np.concatenate([firsts[order], firsts[numbers]]), np.append(counts, len(numbers))),
                         "skips": list_of(np.zeros(len(order), np.int32), np.append(counts, 0)),
-                        "strings": list_of(strings.dictionary.take(pa.array(order)), np.append(counts, 0)),
-                        "starts": list_of(starts.astype(np.int32), np.append(none, len(starts))),
-                        "lengths": list_of((sizes + LENGTH - 1).astype(np.int32), np.append(none, len(sizes))),
+                        "lengths": list_of(np.concatenate([size, sizes + LENGTH - 1]).astype(np.int32), np.append(counts, len(sizes))),
+                        "text": pa.concat_arrays([joined, pa.nulls(1, pa.binary())]),
+                        "starts": list_of(starts.astype(np.int32), np.append(np.zeros(len(owners), np.int64), len(starts))),
                     }
                 )
 
@@ -288,9 +307,8 @@ def find_earlier(batch_windows: int):
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         rows = np.repeat(np.arange(len(table)), [len(numbers) for numbers in table["numbers"]])
-        numbers, firsts, skips, strings = (table[c].combine_chunks().flatten() for c in ("numbers", "firsts", "skips", "strings"))
-        numbers, firsts, skips = numbers.to_numpy(), firsts.to_numpy(), skips.to_numpy()
-        strings = strings.dictionary_encode()
+        numbers, firsts, skips, lengths = (table[c].combine_chunks().flatten().to_numpy() for c in ("numbers", "firsts", "skips", "lengths"))
+        strings = single_strings(table["text"], lengths).dictionary_encode()
         same = strings.indices.to_numpy()
         first = least_of(firsts, same, len(strings.dictionary))
         order = np.argsort(first, kind="stable")
@@ -326,14 +344,15 @@ def split_share(pieces: int):
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, share, numbers, firsts, strings in zip(*(batch[c] for c in ("block", "share", "numbers", "firsts", "strings"))):
-                windows, of, skips = windows_of(pa.concat_arrays([strings.values]))
+            for k, (block, share, numbers, firsts, lengths) in enumerate(zip(*(batch[c] for c in ("block", "share", "numbers", "firsts", "lengths")))):
+                windows, of, skips = windows_of(single_strings(batch["text"][k : k + 1], lengths.values.to_numpy()))
                 offsets = np.arange(len(windows) + 1, dtype=np.int32) * LENGTH
                 windows = pa.Array.from_buffers(pa.binary(), len(windows), [None, pa.py_buffer(offsets), pa.py_buffer(windows)])
                 piece = (hash_words(windows) % np.uint64(pieces)).astype(np.int64)
                 order = pa.array(np.argsort(piece, kind="stable"))
                 owners, counts = np.unique(piece, return_counts=True)
                 of = pa.array(of).take(order)
+                size, joined = joined_strings(windows.take(order), counts)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "block": pa.array([block.as_py()] * len(owners), pa.int64()),
@@ -342,7 +361,8 @@ def split_share(pieces: int):
                         "numbers": list_of(numbers.values.take(of), counts),
                         "firsts": list_of(firsts.values.take(of), counts),
                         "skips": list_of(pa.array(skips.astype(np.int32)).take(order), counts),
-                        "strings": list_of(windows.take(order), counts),
+                        "lengths": list_of(size, counts),
+                        "text": joined,
                     }
                 )
 
@@ -351,16 +371,16 @@ def split_share(pieces: int):
 
 def repeated_parts(strings: DataFrame, large_share: int, batch_windows: int) -> DataFrame:
     """For each block, the parts of its strings that a document with a smaller id holds."""
-    columns = ["block", "share", "piece", "numbers", "firsts", "skips", "strings"]
+    columns = ["block", "share", "piece", "numbers", "firsts", "skips", "lengths", "text"]
     shares = strings.where("share IS NOT NULL")
-    size = F.aggregate("strings", F.lit(0).cast("bigint"), lambda total, string: total + F.length(string))
+    size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)
     sizes = stored(shares.groupBy("share").agg(F.sum(size).alias("size")).where(F.col("size") > large_share), "large-shares")
     largest = sizes.agg(F.max("size")).first()[0]
     whole = shares.withColumn("piece", F.lit(0).cast("bigint"))
     if largest:
         # Each string has at most one window for each of its bytes.
         pieces = int(largest) * LENGTH // large_share + 1
-        schema = "block bigint, share bigint, piece bigint, numbers array<int>, firsts array<bigint>, skips array<int>, strings array<binary>"
+        schema = "block bigint, share bigint, piece bigint, numbers array<int>, firsts array<bigint>, skips array<int>, lengths array<int>, text binary"
         split = shares.join(small_side(sizes), "share", "left_semi").mapInArrow(split_share(pieces), schema)
         whole = whole.join(small_side(sizes), "share", "left_anti").select(columns).union(split)
     return whole.select(columns).groupBy("share", "piece").applyInArrow(find_earlier(batch_windows), FOUND)
