@@ -50,10 +50,17 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     return lines.where(F.col("text").rlike(r"[^ \t-\r]")).select("doc_id", "site", "text", line_hash(F.col("text")).alias("line"))
 
 
-def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes (``line``) of the lines that at least ``min_sites`` distinct sites have."""
+def estimated_spread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes (``line``) and estimated ``sites`` of the lines that at least ``min_sites`` distinct sites may have."""
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    spread = stored(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-spread")
+    return stored(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-spread")
+
+
+def boilerplate(spread: DataFrame, lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Hashes (``line``) of the lines that at least ``min_sites`` distinct sites have.
+
+    ``spread`` comes from ``estimated_spread``; ``lines`` holds all places of its lines.
+    """
     near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
     exact = lines.join(small_side(near), "line").select("line", "site").where("site IS NOT NULL").distinct()
     exact = exact.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
@@ -111,6 +118,9 @@ def expected_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
     split = lines.select("line", "places", "text").mapInArrow(_split_lines, "line bigint, places bigint, words array<string>")
     split = stored(split.select("line", "places", F.size("words").cast("long").alias("size"), F.explode("words").alias("word")), "line-words")
     counts = docs.select("text").mapInArrow(_count_words, "word string, size bigint, n bigint")
+    # Of all words, only those of the given lines go on, before any shuffle if they are few.
+    wanted = stored(split.select(F.col("word").alias("wanted")).distinct().union(docs.sparkSession.sql("SELECT string(null)")), "words-of-lines")
+    counts = counts.join(small_side(wanted), F.col("word").eqNullSafe(F.col("wanted")), "left_semi")
     counts = stored(counts.groupBy("word", "size").agg(F.sum("n").alias("n")), "word-counts")
     sizes = counts.where("word IS NULL").select("size", F.col("n").alias("n_lines"))
     total = sizes.agg(F.sum(F.col("size") * F.col("n_lines"))).first()[0] or 1
@@ -122,16 +132,18 @@ def expected_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return words.join(sizes, "size").select("line", (F.col("n_lines") * F.exp("chance")).alias("expected"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
-    """``docs`` with boilerplate lines cut from ``text``, and ``n_removed``, the number of lines cut.
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", count: str | None = "n_removed") -> DataFrame:
+    """``docs`` with boilerplate lines cut from ``text``, and the number of lines cut in the column ``count``.
 
-    All other columns come back unchanged, whatever their names.
+    All other columns come back unchanged, whatever their names.  One named like
+    ``count`` is replaced; without a ``count``, ``docs`` keeps exactly its own columns.
     """
     lines = _lines(docs, site)
-    spread = stored(boilerplate(lines, min_sites), "spread-lines")
-    hits = stored(lines.join(small_side(spread), "line"), "spread-line-places")
+    spread = estimated_spread(lines, min_sites)
+    places = stored(lines.join(small_side(spread.select("line")), "line"), "spread-line-places")
+    hits = places.join(small_side(stored(boilerplate(spread, places, min_sites), "spread-lines")), "line")
     sites = stored(one_site_per_group(hits, docs), "line-sites")
-    wide = stored(boilerplate(sites, min_sites), "wide-lines")
+    wide = stored(boilerplate(estimated_spread(sites, min_sites), sites, min_sites), "wide-lines")
     known = hits.join(small_side(wide), "line").groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("places"))
     expected = expected_documents(stored(known, "wide-line-texts"), docs)
     found = sites.join(small_side(wide), "line").groupBy("line").agg(F.count("*").alias("found"))
@@ -145,9 +157,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     kept = [
         F.coalesce(F.array_join("left", "\n"), F.col("row")["text"]).alias(c) if c == "text" else F.col("row")[c].alias(c)
         for c in docs.columns
-        if c != "n_removed"
+        if c != count
     ]
-    return rows.select(*kept, F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("n_removed"))
+    removed = F.when(F.col("left").isNotNull(), F.size("lines") - F.size("left")).otherwise(0)
+    return rows.select(*kept, *([removed.alias(count)] if count else []))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

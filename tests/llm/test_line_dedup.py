@@ -62,5 +62,17 @@ def test_short_lines_that_are_common_by_chance_stay(spark):
     assert got == {doc: text.removesuffix("\nImprint") for doc, _, text, *_ in rows}
 
 
+def test_own_columns_stay_and_untouched_documents_lose_nothing(spark):
+    rows = [(k, f"s{k}", f"Follow us on the usual channels\nown text {k} of this page", "c", 77) for k in range(12)] + [(99, "s1", "a\nb\nc", "c", 77)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    own = line_dedup.remove_boilerplate(docs, count=None)
+    assert own.columns == docs.columns and {r.n_removed for r in own.collect()} == {77}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert {r.doc_id: r.n_removed for r in line_dedup.remove_boilerplate(docs).collect()} == {99: 0} | {k: 1 for k in range(12)}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
