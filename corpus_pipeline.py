@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many sources share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.remove_boilerplate(docs).select(docs.columns)
+    cleaned = line_dedup.remove_boilerplate(docs, count=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
