@@ -7,23 +7,30 @@ one piece without error.  So documents are searched for exact pieces, all at
 once, and only around a hit the distance is computed, by Myers' bit-parallel
 algorithm.
 
-Items of fewer than 20 characters say too little to be found and are skipped, as
-are null items.  A null text has no items.  Equal items are reported each.
+Items of fewer than 20 characters have no error budget, and count only where they
+don't begin or end inside a word.  An item without text, or null, is nowhere, and
+a null text has no items.  Equal items are reported each, and so are repeated
+documents.  Long texts are searched whole; time grows with their length.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.llm.tables import read_table, small_side, stored
 
 ERROR_PERCENT = 5
-MIN_CHARS = 20
+REMOVAL_BYTES = 20  # an item with less text may stand in a document by chance, so it doesn't cost the document
 BLOCK_CHARS = 2_000_000  # benchmark text searched for in one pass over the documents
+# Thai to Lao, Burmese, Khmer, kana and Chinese characters: their words are not set apart by blanks
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalize(text: str | None) -> str:
@@ -36,6 +43,12 @@ def split_pieces(item: str, n: int) -> Iterator[tuple[int, str]]:
     return ((a, item[a:b]) for a, b in zip(bounds, bounds[1:]))
 
 
+def cuts_word(text: str, at: int) -> bool:
+    """Whether position ``at`` lies inside a word of ``text``."""
+    around = text[max(0, at - 1) : at + 1]
+    return 0 < at < len(text) and around[0].isalnum() and around[1].isalnum() and not UNSPACED.search(around)
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """The smallest edit distance between ``item`` and any part of ``text``, and where the first such part ends.
 
@@ -84,6 +97,8 @@ def _search(items: list[tuple[int, str]], percent: int):
                         tried.add((which, start))
                         number, item = items[which]
                         budget = len(item) * percent // 100
+                        if not budget and (cuts_word(text, start) or cuts_word(text, start + len(item))):
+                            continue
                         low = max(0, start - budget)
                         distance, end = best_match(item, text[low : start + len(item) + budget])
                         if distance <= budget:
@@ -99,7 +114,7 @@ def _blocks(rows: Iterable, max_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for number, text in rows:
         item = normalize(text)
-        if len(item) < MIN_CHARS:
+        if not item:
             continue
         if block and size + len(item) > max_chars:
             yield block
@@ -113,18 +128,21 @@ def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = ERROR_PERCE
     """``doc_id``, ``item_id``, ``distance`` and ``end_at`` of every item found in a document.
 
     ``end_at`` is where the match ends in the normalized text.  A benchmark of
-    any size is read in blocks; each is one pass over the documents.
+    any size is read in blocks; each is one pass over the documents.  The hits of
+    a block are stored before the next one is read, so only one is held at a time.
     """
-    docs, found = docs.select("doc_id", "text"), None
+    docs, found = docs.select("doc_id", "text"), []
     for block in _blocks(benchmark.select("item_id", "text").toLocalIterator(), block_chars):
-        part = docs.mapInArrow(_search(block, percent), "doc_id bigint, item_id bigint, distance bigint, end_at bigint")
-        found = part if found is None else found.unionByName(part)
-    return found
+        if found:
+            found[-1] = stored(found[-1], "benchmark-hits")
+        found.append(docs.mapInArrow(_search(block, percent), "doc_id bigint, item_id bigint, distance bigint, end_at bigint"))
+    return reduce(DataFrame.unionByName, found)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those in which a benchmark item was found."""
-    bad = stored(find_items(docs, benchmark).select("doc_id").distinct(), "contaminated")
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_bytes: int = REMOVAL_BYTES) -> DataFrame:
+    """``docs`` without those in which a benchmark item of at least ``min_bytes`` of text was found."""
+    telling = benchmark.where(F.octet_length(F.trim(F.regexp_replace("text", r"\s+", " "))) >= min_bytes)
+    bad = stored(find_items(docs, telling).select("doc_id").distinct(), "contaminated")
     return docs.join(small_side(bad), "doc_id", "left_anti")
 
 

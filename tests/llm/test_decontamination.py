@@ -56,3 +56,22 @@ def test_finds_exactly_the_items_within_the_budget(spark):
     assert {r.doc_id for r in left.collect()} == set(range(90)) - {doc for doc, _ in want}
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_whole_and_cost_a_document_only_if_they_say_enough(spark):
+    items = [(1, "Why is it so?"), (2, "yes"), (3, "中国的首都是哪座城市？"), (4, " \n"), (5, "首都")]
+    docs = [(1, "He asked: why  is it SO? Yes."), (2, "eyes, yesterday"), (3, "问题中国的首都是哪座城市？答案"), (4, "why is it sos?"), (5, "中国的首都是那座城市？"), (6, "yes")]
+    docs = spark.createDataFrame([(*d, "own") for d in docs], "doc_id bigint, text string, item_id string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()}
+    assert got == {(1, 1), (1, 2), (3, 3), (3, 5), (5, 5), (6, 2)}
+    left = decontamination.remove_contaminated(docs, benchmark)
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.collect()} == {1, 2, 4, 5, 6}
+
+
+def test_an_item_in_a_very_long_text_is_found(spark):
+    item = "the seven quiet lamps of the orchard bridge"
+    docs = [(1, "river stone " * 100_000 + item + " lamp" * 1000), (2, "river stone " * 100_000)]
+    docs, benchmark = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id, r.distance) for r in decontamination.find_items(docs, benchmark).collect()] == [(1, 7, 0)]
