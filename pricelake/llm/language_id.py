@@ -4,28 +4,31 @@ Every pair and triple of neighbouring characters of the lower-cased text falls
 into one of 65,536 buckets.  Training counts buckets per language over all
 labelled texts; the table of log probabilities has one row per language, so it
 is small and broadcast.  A text's score for a language is the sum over its
-n-grams.
+n-grams.  Beyond ``LANGUAGES`` languages there are several such tables, each used
+in a pass of its own that carries the best language so far along.
 
 A text that is null or has no letter is ``und`` with score 0.  Rows without a
 language label teach nothing.  Equal scores go to the language first in order.
+Repeated rows are judged, and learned from, each; long texts are scored in pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.tables import read_table
+from pricelake.llm.tables import read_table, stored
 
 BUCKETS = 1 << 16
 SIZES = (2, 3)
 PIECE = 1 << 20  # characters scored at once
 SMOOTHING = 0.5
-MAX_LANGUAGES = 400  # at most 200 MB of log probabilities
+LANGUAGES = 400  # scored in one pass: 200 MB of log probabilities
 UNKNOWN = "und"
 
 
@@ -95,47 +98,68 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and their log probability of each bucket, from all rows with ``text`` and ``lang``."""
+def train(labelled: DataFrame, languages: int = LANGUAGES) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Languages in order, and their log probability of each bucket, from all rows with ``text`` and ``lang``.
+
+    Yields up to ``languages`` of them at a time.
+    """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = labelled.mapInArrow(_count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    if counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    table = counts.toArrow()  # at most one row for each language and bucket
-    names = sorted(set(table["lang"].to_pylist()))
-    matrix = np.full((len(names), BUCKETS + 1), SMOOTHING)
-    place = {name: k for k, name in enumerate(names)}
-    rows = np.array([place[x] for x in table["lang"].to_pylist()], np.int64)
-    matrix[rows, table["bucket"].to_numpy()] += table["n"].to_numpy()
-    matrix = np.log(matrix / matrix[:, :BUCKETS].sum(axis=1, keepdims=True))
-    matrix[:, BUCKETS] = 0
-    return names, matrix
-
-
-def predict(docs: DataFrame, names: list[str], matrix: np.ndarray, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, ``lang_pred`` and ``score``, the probability of that language."""
-    model = docs.sparkSession.sparkContext.broadcast(matrix)
+    counts = stored(counts, "language-counts")
+    every = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    for first in range(0, len(every), languages):
+        names = every[first : first + languages]
+        table = counts.where(F.col("lang").isin(names)).toArrow()  # at most one row for each language and bucket
+        matrix = np.full((len(names), BUCKETS + 1), SMOOTHING)
+        place = {name: k for k, name in enumerate(names)}
+        rows = np.array([place[x] for x in table["lang"].to_pylist()], np.int64)
+        matrix[rows, table["bucket"].to_numpy()] += table["n"].to_numpy()
+        matrix = np.log(matrix / matrix[:, :BUCKETS].sum(axis=1, keepdims=True))
+        matrix[:, BUCKETS] = 0
+        yield names, matrix
+
+
+def _compare(names: list[str], model: Broadcast, keep: list[str]):
+    """Score each text for the languages ``names``, and keep the best of them and of those before.
+
+    ``spread`` is the log of the sum of all languages' likelihoods, relative to the best one's.
+    """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = np.zeros((len(names), batch.num_rows))
             for rows, starts, sizes in ngram_buckets(batch["text"]):
                 for k, weights in enumerate(model.value):
                     for buckets in sizes:
                         np.add.at(total[k], rows, np.add.reduceat(weights[buckets], starts))
-            known = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(names)
-            if names:
-                best = total.argmax(axis=0)
-                chance = 1 / np.exp(total - total.max(axis=0)).sum(axis=0)
-            predicted = [names[b] if ok else UNKNOWN for b, ok in zip(best, known)] if names else [UNKNOWN] * batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in keep), pa.array(predicted, pa.string()), pa.array(np.where(known, chance, 0.0) if names else np.zeros(batch.num_rows))],
-                [*keep, "lang_pred", "score"],
-            )
+            here, top = total.argmax(axis=0), total.max(axis=0)
+            spread = np.log(np.exp(total - top).sum(axis=0))
+            before, before_spread = batch["best"].to_numpy(), batch["spread"].to_numpy()
+            best = np.maximum(top, before)
+            spread = np.logaddexp(spread + top - best, before_spread + before - best)
+            leaders = [names[k] if new else old for k, new, old in zip(here, top > before, batch["lang_pred"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(leaders, pa.string()), pa.array(best), pa.array(spread)], [*keep, "lang_pred", "best", "spread"])
 
-    rows = docs.select(*keep, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema)
-    return rows.mapInArrow(score, f"{schema}, lang_pred string, score double")
+    return compare
+
+
+def predict(docs: DataFrame, models: Iterable[tuple[list[str], np.ndarray]], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score``, the probability of that language."""
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    nothing = F.lit(float("-inf"))
+    rows = docs.select(*keep, "text", has_letter, F.lit(UNKNOWN).alias("lang_pred"), nothing.alias("best"), F.lit(0.0).alias("spread"))
+    models = iter(models)
+    following = next(models, None)
+    known = F.col("has_letter") & F.lit(following is not None)
+    while following:
+        (names, matrix), following = following, next(models, None)
+        columns = [*keep, "has_letter", *(["text"] if following else [])]
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*columns).schema)
+        model = docs.sparkSession.sparkContext.broadcast(matrix)
+        rows = rows.mapInArrow(_compare(names, model, columns), f"{schema}, lang_pred string, best double, spread double")
+        if following:
+            rows = stored(rows, "language-scores")
+    return rows.select(*keep, F.when(known, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"), F.when(known, F.exp(-F.col("spread"))).otherwise(0.0).alias("score"))
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -146,4 +170,4 @@ def held_out(key: str = "doc_id") -> Column:
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
-    return predict(docs, *train(docs.where("NOT held_out")), keep=("doc_id", "held_out"))
+    return predict(docs, train(docs.where("NOT held_out")), keep=("doc_id", "held_out"))
