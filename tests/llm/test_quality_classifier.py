@@ -1,53 +1,95 @@
 """The quality classifier: its model against a plain Kneser-Ney computation, and its verdicts on labelled documents."""
 
+import math
 import random
+import re
 from collections import Counter, defaultdict
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from pricelake.llm import quality_classifier
 
 
-def plain_model(text, order, kinds):
-    """Probability of every n-gram's last unit, interpolated modified Kneser-Ney, from a list of n-grams."""
-    levels = {order: Counter(text)}
+def plain_model(grams, asked, order):
+    """Probability of each asked n-gram's last character, interpolated modified Kneser-Ney, from a list of n-grams."""
+    levels = {order: Counter(grams)}
     for size in range(order - 1, 0, -1):
         levels[size] = Counter(gram[1:] for gram in levels[size + 1])
-    lower = {(): 1 / kinds}
+    characters = {gram[-1] for gram in [*grams, *asked]}
+    rules = {}
     for size in range(1, order + 1):
         counts = levels[size]
         n = [sum(v == k for v in counts.values()) for k in range(5)]
         share = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
-        cuts = [min(k, max(0.0, k - (k + 1) * share * n[k + 1] / n[k])) if n[k] else 0.5 * k for k in (1, 2, 3)]
+        cuts = [min(k, max(0.1, k - (k + 1) * share * n[k + 1] / n[k])) if n[k] else 0.5 * k for k in (1, 2, 3)]
         total, spare = Counter(), defaultdict(float)
         for gram, c in counts.items():
             total[gram[:-1]] += c
             spare[gram[:-1]] += cuts[min(c, 3) - 1]
-        here = {}
-        for number in range(kinds**size):
-            gram = tuple(number // kinds**k % kinds for k in range(size - 1, -1, -1))
-            below = lower[gram[1:] if size > 1 else ()]
-            context = gram[:-1]
-            if total[context]:
-                c = counts.get(gram, 0)
-                here[gram] = ((c - cuts[min(c, 3) - 1] if c else 0) + spare[context] * below) / total[context]
-            else:
-                here[gram] = below
-        lower = here
-    return lower
+        rules[size] = counts, cuts, total, spare
+
+    def probability(gram):
+        if not gram:
+            return 1 / len(characters)
+        counts, cuts, total, spare = rules[len(gram)]
+        below, context, c = probability(gram[1:]), gram[:-1], counts.get(gram, 0)
+        if not total[context]:
+            return below
+        return ((c - cuts[min(c, 3) - 1] if c else 0) + spare[context] * below) / total[context]
+
+    return {gram: probability(gram) for gram in asked}
 
 
 def test_probabilities_equal_a_plain_computation_and_sum_to_one(spark):
-    rng, order, kinds = random.Random(0), 3, 4
-    units = rng.choices(range(kinds), [8, 4, 2, 1], k=60)
-    grams = [tuple(units[i : i + order]) for i in range(len(units) - order + 1)]
-    number = lambda gram: sum(u * kinds ** (order - 1 - k) for k, u in enumerate(gram))
-    counts = spark.createDataFrame([(number(g), n) for g, n in Counter(grams).items()], "gram bigint, n bigint")
-    got = {r.gram: r.p for r in quality_classifier.kneser_ney(counts, order, kinds).collect()}
-    want = {number(g): p for g, p in plain_model(grams, order, kinds).items()}
-    assert got == pytest.approx(want)
-    for context in range(kinds ** (order - 1)):
-        assert sum(got[context * kinds + k] for k in range(kinds)) == pytest.approx(1)
+    rng, order = random.Random(0), 3
+    text = "".join(rng.choices("aбc ", [8, 4, 2, 1], k=60))
+    grams = [text[i : i + order] for i in range(len(text) - order + 1)]
+    asked = ["".join(g) for g in product("aбc 中", repeat=order)]
+    counts = spark.createDataFrame(list(Counter(grams).items()), "gram string, n bigint")
+    got = quality_classifier.kneser_ney(counts, spark.createDataFrame([(g,) for g in asked], "gram string"), order).collect()
+    got = {r.gram: r.p for r in got}
+    assert got == pytest.approx(plain_model(grams, asked, order))
+    for context in product("aбc 中", repeat=order - 1):
+        assert sum(got["".join(context) + c] for c in "aбc 中") == pytest.approx(1)
+
+
+def grams_of(text):
+    text = "   " + re.sub(r"[\0\t-\r]", " ", text)
+    return [text[i : i + 4] for i in range(len(text) - 3)]
+
+
+def test_perplexity_equals_a_plain_computation(spark):
+    learned = ["The river runs past\tthe old mill.", "Река течёт мимо старой мельницы.", "The mill is old."]
+    docs = [(1, learned[0]), (2, None), (3, ""), (4, "Река"), (5, "Ркеа"), (6, "x"), (7, "old mill\0" * 3000), (1, learned[0]), (8, "中国")]
+    texts = spark.createDataFrame([(t,) for t in learned], "text string")
+    asked = {gram for _, text in docs for gram in grams_of(text or "")}
+    model = plain_model([gram for text in learned for gram in grams_of(text)], asked, 4)
+    want = {doc: pytest.approx(math.exp(-sum(math.log(model[g]) for g in grams_of(text)) / len(text))) if text else None for doc, text in docs}
+    table = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)
+    counts = quality_classifier.count_ngrams(texts)
+    rows = quality_classifier.perplexity(table, counts).collect()
+    assert len(rows) == len(docs)
+    assert {r.doc_id: r.perplexity for r in rows} == want
+
+
+def test_texts_are_cut_in_blocks_in_order(monkeypatch):
+    monkeypatch.setattr(quality_classifier, "BLOCK_BYTES", 5)
+    texts = pa.array(["abc", None, "é", "", "0123456789", "a", "b"])
+    assert [texts[block].to_pylist() for block in quality_classifier.cut_in_blocks(texts)] == [["abc", None, "é", ""], ["0123456789"], ["a", "b"]]
+    assert list(quality_classifier.cut_in_blocks(texts[:0])) == []
+
+
+def test_junk_letters_of_any_script_score_worse_than_text(spark):
+    sentence = "Тихая река течёт мимо старой мельницы и большого сада. "
+    letters = list(sentence * 4)
+    random.Random(3).shuffle(letters)
+    docs = [(1, sentence * 3, "ru"), (2, "Тихая река течёт мимо большого сада.", "ru"), (3, "".join(letters), "ru")]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, lang string")
+    rows = {r.doc_id: r for r in quality_classifier.classify(docs, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")).collect()}
+    assert rows[3].perplexity > 3 * rows[2].perplexity
+    assert (rows[1].kept, rows[2].kept, rows[3].kept) == (True, True, False)
 
 
 def test_keeps_documents_labelled_as_good(spark, data_dir):
