@@ -131,11 +131,13 @@ def _score(keep: tuple[str, ...]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                rows = {c: batch[c].slice(k, 1).flatten() for c in (*keep, "text", "logs")}
+                rows = {c: batch[c].slice(k, 1).flatten() for c in (*keep, "text", "places", "logs")}
                 _, places, lengths = ngrams(rows["text"].to_pylist())
+                logs = np.empty(len(rows["logs"]))
+                logs[rows["places"].to_numpy()] = rows["logs"].to_numpy()
                 total, filled = np.zeros(len(lengths)), np.flatnonzero(lengths)
                 if len(filled):
-                    total[filled] = np.add.reduceat(rows["logs"].to_numpy()[places], (np.cumsum(lengths) - lengths)[filled])
+                    total[filled] = np.add.reduceat(logs[places], (np.cumsum(lengths) - lengths)[filled])
                 values = pa.array(np.exp(-total / np.maximum(lengths, 1)), mask=lengths == 0)
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in keep), values], [*keep, "perplexity"])
 
@@ -150,8 +152,9 @@ def perplexity(docs: DataFrame, counts: DataFrame, keep: tuple[str, ...] = ("doc
     blocks = stored_in_buckets(blocks, "block", 1, "text-blocks")
     places = blocks.select("block", F.posexplode("grams").alias("pos", "gram"))
     model = kneser_ney(counts, stored(places.select("gram").distinct(), "asked-ngrams"))
-    logs = places.join(model, "gram").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pos", F.log("p").alias("log")))).alias("logs"))
-    joined = blocks.select("block", *keep, "text").join(logs.select("block", F.col("logs.log").alias("logs")), "block", "left")
+    # Two plain lists, filled in the same order, take half the space of one list of pairs.
+    logs = places.join(model, "gram").groupBy("block").agg(F.collect_list("pos").alias("places"), F.collect_list(F.log("p").cast("float")).alias("logs"))
+    joined = blocks.select("block", *keep, "text").join(logs, "block", "left")
     columns = ", ".join(f"`{c}` {t}" for c, t in types.items())
     return joined.mapInArrow(_score(keep), f"{columns}, perplexity double")
 
