@@ -76,34 +76,62 @@ def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Lis
 
 
 def _by_shard(shards: int):
-    """Deal each document's shingles to shards by hash range, packed by batch."""
+    """Deal each document's shingles to shards by hash range, packed by batch.
+
+    A shingle that several documents of the batch have is counted here and sent once,
+    without its documents, as a witness for other batches.  So a shingle of very many
+    documents fills its shard with one value for each batch.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"]))
             keys = np.concatenate([np.empty(0, np.uint64), *sets])
-            docs = np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in sets])
-            shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            shard, docs, keys = shard[order], docs[order], keys[order].astype(np.uint32).view(np.int32)
             if not len(keys):
                 continue
-            heads = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (shard[1:] != shard[:-1])]))
-            used, per_shard = np.unique(shard, return_counts=True)
-            _, docs_per_shard = np.unique(shard[heads], return_counts=True)
+            ids, lengths = batch["doc_id"].to_numpy(), np.array([len(s) for s in sets])
+            place = np.repeat(np.arange(len(sets)), lengths)
+            order = np.argsort(keys, kind="stable")
+            same = keys[order][1:] == keys[order][:-1]
+            repeated = np.zeros(len(keys), bool)
+            repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+            known = np.bincount(place[repeated], minlength=len(sets))
+            witnesses = np.unique(keys[repeated])
+            keys, place = keys[~repeated], place[~repeated]
+
+            shard = _shard_of(keys, shards)
+            order = np.argsort(shard, kind="stable")
+            shard, place, keys = shard[order], place[order], keys[order]
+            heads = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(shard, prepend=-1))
+            every = np.arange(shards)
+            docs_at, keys_at, witnesses_at = (np.searchsorted(x, [every, every + 1]) for x in (shard[heads], shard, _shard_of(witnesses, shards)))
+            # The documents' own counts travel with any one shard, chosen anew for each batch.
+            carrier = every == xxhash.xxh3_64_intdigest(ids.tobytes()) % shards
+            found = np.flatnonzero(known)
+            used = (keys_at[1] > keys_at[0]) | (witnesses_at[1] > witnesses_at[0]) | carrier
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(used, pa.int64()),
-                    _lists(docs[heads], docs_per_shard, pa.int64()),
-                    _lists(np.diff(np.append(heads, len(keys))), docs_per_shard, pa.int32()),
-                    _lists(keys, per_shard, pa.int32()),
+                    pa.array(every[used], pa.int64()),
+                    _lists(ids[place[heads]], np.diff(docs_at, axis=0)[0][used], pa.int64()),
+                    _lists(np.diff(np.append(heads, len(keys))), np.diff(docs_at, axis=0)[0][used], pa.int32()),
+                    _lists(keys.astype(np.uint32).view(np.int32), np.diff(keys_at, axis=0)[0][used], pa.int32()),
+                    _lists(witnesses.astype(np.uint32).view(np.int32), np.diff(witnesses_at, axis=0)[0][used], pa.int32()),
+                    _lists(ids[found], carrier[used] * len(found), pa.int64()),
+                    _lists(known[found], carrier[used] * len(found), pa.int64()),
                 ],
-                ["shard", "docs", "lengths", "keys"],
+                ["shard", "docs", "lengths", "keys", "witnesses", "known_docs", "known"],
             )
 
     return deal
 
 
+DEALT = "shard bigint, docs array<bigint>, lengths array<int>, keys array<int>, witnesses array<int>, known_docs array<bigint>, known array<bigint>"
+
+
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
 def _count_shared(shards: int):
     """How many of each document's shingles in a shard occur in another document too.
 
@@ -111,15 +139,12 @@ def _count_shared(shards: int):
     """
 
     def count(rows: pa.Table) -> pa.Table:
-        docs, lengths, keys = (rows[c].combine_chunks().flatten().to_numpy() for c in ("docs", "lengths", "keys"))
-        ordered = np.sort(keys)
-        repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-        repeated = np.append(repeated, ordered[-1:])
-        shared = repeated[np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)] == keys
-        if len(ordered) < 2 or ordered[-1] != ordered[-2]:  # the largest key stands in as a sentinel
-            shared &= keys != ordered[-1]
-        counts = np.add.reduceat(shared, np.concatenate([[0], np.cumsum(lengths)[:-1]]), dtype=np.int64)
-        docs, counts = docs[counts > 0], counts[counts > 0]
+        docs, lengths, keys, witnesses, known_docs, known = (rows[c].combine_chunks().flatten().to_numpy() for c in rows.column_names[1:])
+        _, place, times = np.unique(np.concatenate([keys, witnesses]), return_inverse=True, return_counts=True)
+        shared = np.concatenate([[0], np.cumsum(times[place[: len(keys)]] > 1)])
+        ends = np.cumsum(lengths, dtype=np.int64)
+        counts = shared[ends] - shared[ends - lengths]
+        docs, counts = np.append(docs[counts > 0], known_docs), np.append(counts[counts > 0], known)
         target = (mix(docs.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
         order = np.argsort(target, kind="stable")
         used, sizes = np.unique(target, return_counts=True)
@@ -259,7 +284,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     all_sets = stored(docs.mapInArrow(_summaries, "doc_id bigint, n_shingles bigint, set_id binary"), "shingle-sets")
     total = all_sets.agg(F.sum("n_shingles")).first()[0] or 0
     shards = total // SHARD_SHINGLES + 1
-    dealt = docs.mapInArrow(_by_shard(shards), "shard bigint, docs array<bigint>, lengths array<int>, keys array<int>")
+    dealt = docs.mapInArrow(_by_shard(shards), DEALT)
     shared = dealt.groupBy("shard").applyInArrow(_count_shared(shards), "target bigint, docs array<bigint>, counts array<bigint>")
     shared = shared.groupBy("target").applyInArrow(_add_up, "doc_id bigint, n_shared bigint")
     open_sets = all_sets.join(shared, "doc_id").where(f"100 * n_shared >= {PERCENT} * n_shingles")
