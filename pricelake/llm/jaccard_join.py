@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ PERCENT = 80
 SHARD_SHINGLES = 2_000_000  # shingles counted in one group
 CHUNK_SHINGLES = 3_000_000  # a larger cluster is solved in pairs of chunks
 LIST_BLOCK = 512  # sets in one block of the index lists
+GROUP_BYTES = 4_000_000  # of texts split into words at once, or one longer text
 PIVOTS = 8  # answered sets kept to derive others from
 
 
@@ -62,12 +64,23 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The ids and shingle sets of all documents, in groups of about ``GROUP_BYTES``, which bounds a task's memory."""
     for batch in batches:
-        sets = list(shingle_sets(batch["text"]))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            start = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, start + GROUP_BYTES, "right")))
+            yield batch["doc_id"].slice(low, high - low), list(shingle_sets(batch["text"].slice(low, high - low)))
+            low = high
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs, sets in _grouped(batches):
         ids = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_shingles", "set_id"]
+            [docs, pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_shingles", "set_id"]
         )
 
 
@@ -76,20 +89,19 @@ def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Lis
 
 
 def _by_shard(shards: int):
-    """Deal each document's shingles to shards by hash range, packed by batch.
+    """Deal each document's shingles to shards by hash range, packed by group of texts.
 
-    A shingle that several documents of the batch have is counted here and sent once,
-    without its documents, as a witness for other batches.  So a shingle of very many
-    documents fills its shard with one value for each batch.
+    A shingle that several documents of a group have is counted here and sent once,
+    without its documents, as a witness for other groups.  So a shingle of very many
+    documents fills its shard with one value for each group.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"]))
+        for docs, sets in _grouped(batches):
             keys = np.concatenate([np.empty(0, np.uint64), *sets])
             if not len(keys):
                 continue
-            ids, lengths = batch["doc_id"].to_numpy(), np.array([len(s) for s in sets])
+            ids, lengths = docs.to_numpy(), np.array([len(s) for s in sets])
             place = np.repeat(np.arange(len(sets)), lengths)
             order = np.argsort(keys, kind="stable")
             same = keys[order][1:] == keys[order][:-1]
@@ -105,7 +117,7 @@ def _by_shard(shards: int):
             heads = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(shard, prepend=-1))
             every = np.arange(shards)
             docs_at, keys_at, witnesses_at = (np.searchsorted(x, [every, every + 1]) for x in (shard[heads], shard, _shard_of(witnesses, shards)))
-            # The documents' own counts travel with any one shard, chosen anew for each batch.
+            # The documents' own counts travel with any one shard, chosen anew for each group.
             carrier = every == xxhash.xxh3_64_intdigest(ids.tobytes()) % shards
             found = np.flatnonzero(known)
             used = (keys_at[1] > keys_at[0]) | (witnesses_at[1] > witnesses_at[0]) | carrier
@@ -162,8 +174,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(batch["text"]))
+    for _, sets in _grouped(batches):
         lengths = np.array([len(s) for s in sets], np.int64)
         yield pa.RecordBatch.from_arrays(
             [

@@ -62,6 +62,13 @@ def test_equals_comparison_of_all_pairs(spark):
     check(spark, edited_copies(1, 250))
 
 
+def test_shingles_shared_within_and_between_groups_of_texts(spark, monkeypatch):
+    """Made-up texts with one passage in common, split into groups of a few texts each."""
+    monkeypatch.setattr(jaccard_join, "GROUP_BYTES", 600)
+    monkeypatch.setattr(jaccard_join, "SHARD_SHINGLES", 500)
+    check(spark, [f"{'the same six words everywhere here'} {text}" if text else text for text in edited_copies(4, 90)])
+
+
 def test_clusters_larger_than_a_chunk_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CHUNK_SHINGLES", 150)
     check(spark, edited_copies(2, 120))
