@@ -1,0 +1,39 @@
+"""The previous close, for rows with and without a symbol."""
+
+import datetime as dt
+import random
+
+from pyspark.sql import functions as F
+
+from pricelake.operators import gold
+
+
+def test_previous_close_equals_a_walk_in_order(spark):
+    """Made-up daily rows: null symbols, names, dates and closes among them."""
+    rng = random.Random(5)
+    dates = [None, *(dt.date(2026, 4, day) for day in (1, 2, 5, 9))]
+    keys = [(s, n, d) for s in (None, "AUR", "BEX") for n in (None, "a", "b", "c") for d in dates if rng.random() < 0.7]
+    rows = [(*key, rng.choice([None, 0.0, rng.random()])) for key in keys]
+    want, last = {}, {}
+    for symbol, name, date, close in sorted(rows, key=lambda r: (r[2] is not None, r[2] or dt.date.min, r[1] is not None, r[1] or "")):
+        want[symbol, name, date] = last.get(symbol)
+        last[symbol] = close
+    daily = spark.createDataFrame(rows, "asset_symbol string, asset_name string, as_of_date date, closing_price_usd double")
+    got = gold.previous_close(daily).collect()
+    assert len(got) == len(rows)
+    assert {(r.asset_symbol, r.asset_name, r.as_of_date): r.previous_closing_price_usd for r in got} == want
+
+
+def test_rows_without_a_symbol_are_split_by_date(spark):
+    daily = spark.range(3000).select(
+        F.lit(None).cast("string").alias("asset_symbol"),
+        F.col("id").cast("string").alias("asset_name"),
+        F.expr("date_add(DATE'2026-01-01', int(id % 100))").alias("as_of_date"),
+        F.col("id").cast("double").alias("closing_price_usd"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = gold.previous_close(daily).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r["count"] for r in sizes) < 1500
