@@ -28,6 +28,32 @@ def test_bronze_round_trip_keeps_unknown_fields_and_nulls(spark, workdir):
     assert lk.read_bronze(spark, f"{workdir}/missing").count() == 0
 
 
+def test_run_folders_of_all_days_are_listed_by_one_job(spark, workdir):
+    for month in (4, 5):
+        for day in range(10, 27):
+            for run in range(33):
+                folder = f"{workdir}/bronze/year=2026/month=0{month}/day={day}/run_id=r{month}-{day}-{run}"
+                os.makedirs(folder)
+                with open(f"{folder}/part.json", "w") as out:
+                    json.dump({"data": []}, out)
+    for read in (lk.read_bronze, lk.stored_run_ids, lk.read_operational):
+        spark.sparkContext.setJobGroup(f"list-{read.__name__}", "list run folders")
+        found = read(spark, f"{workdir}/bronze")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"list-{read.__name__}")
+        spark.sparkContext.setJobGroup("other", "other")
+        assert len(jobs) <= 1 and found.select("run_id").distinct().count() == 2 * 17 * 33
+
+
+def test_small_runs_are_written_by_many_tasks(spark, workdir):
+    env = spark.range(64).select(
+        F.format_string("r%02d", "id").alias("run_id"), F.lit("2026-04-14T06:00:00Z").alias("ingested_at"), F.lit("s").alias("source"),
+        F.lit("usd").alias("currency"), F.array(F.lit("a")).alias("assets"), F.lit("[]").alias("body"),
+    ).dropDuplicates(["run_id"]).withColumn("data", F.parse_json("body"))
+    lk.write_bronze(env.drop("body"), f"{workdir}/bronze")
+    files = [f for _, _, names in os.walk(f"{workdir}/bronze") for f in names if f.startswith("part-")]
+    assert len(files) == 64 and len({f.split("-")[1] for f in files}) == 8  # the session's shuffle partitions
+
+
 def test_bronze_read_run_prunes_run_folders(spark, data_dir, workdir):
     root = os.path.join(data_dir, "odd")
     df = lake_io.bronze_read_run(spark, root, ["20250701T042000Z"], lake=workdir)
