@@ -54,6 +54,21 @@ def test_small_runs_are_written_by_many_tasks(spark, workdir):
     assert len(files) == 64 and len({f.split("-")[1] for f in files}) == 8  # the session's shuffle partitions
 
 
+def test_new_folders_hold_one_file_and_existing_ones_are_replaced(spark, workdir):
+    def store(*rows):
+        lk.write_folders(spark.createDataFrame(rows, "value string, day string, run_id string"), f"{workdir}/runs", ["day", "run_id"])
+
+    odd = "a/b=1 %é:[x]"
+    store(("old", "01", "r1"), ("1", "01", odd), ("2", "01", odd), ("kept", "02", "r1"), ("none", None, "r1"))
+    files = [f for _, _, names in os.walk(f"{workdir}/runs/day=01") for f in names]
+    assert len(files) == 2  # neither checksums nor anything else beside them
+    store(("new", "01", "r1"), ("more", "01", "r1"), ("added", "03", "r1"))
+    back = spark.read.schema("value string, day string, run_id string").text(f"{workdir}/runs")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(
+        [("new", "01", "r1"), ("more", "01", "r1"), ("1", "01", odd), ("2", "01", odd), ("kept", "02", "r1"), ("none", None, "r1"), ("added", "03", "r1")], key=str
+    )
+
+
 def test_bronze_read_run_prunes_run_folders(spark, data_dir, workdir):
     root = os.path.join(data_dir, "odd")
     df = lake_io.bronze_read_run(spark, root, ["20250701T042000Z"], lake=workdir)
