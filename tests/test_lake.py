@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.plans import layers, lake_io, pipeline, refresh
+from pricelake.session import prepare_session
 from pricelake.sources import lake as lk
 from conftest import landed_tables, quote
 
@@ -69,6 +70,37 @@ def test_new_folders_hold_one_file_and_existing_ones_are_replaced(spark, workdir
     )
 
 
+def test_runs_are_read_from_their_own_folders(spark, workdir):
+    days = ["20260413T060000Z", "20260414T060000Z", "20260414T070000Z"]
+    for name, table in zip(("bronze_runs", "bronze_quotes"), landed_tables(spark, [(run, [quote("a", "a", "A", 1)]) for run in days])):
+        table.write.parquet(f"{workdir}/seed/{name}.parquet")
+    last = lake_io.bronze_read_run(spark, f"{workdir}/seed", lake=workdir)
+    assert sorted(r["run_id"] for r in last.collect()) == days[1:] and len(last.inputFiles()) == 2
+    runs = spark.createDataFrame([(run,) for run in days[1:]], "run_id string")
+    for how, want in (("left_semi", days[1:]), ("left_anti", days[:1])):
+        assert sorted(r["run_id"] for r in lk.read_runs(spark, f"{workdir}/bronze", runs, how).collect()) == want
+    assert lk.read_runs(spark, f"{workdir}/bronze", runs.limit(0)).count() == 0
+
+
+def test_folder_names_are_read_back_whatever_their_characters(spark, workdir):
+    rows = [('{"run_id": "document"}', "2026", "04", "14", run) for run in ("a/b=1 %é:[x]+y", "r 2+3", "%41")]
+    lk.write_folders(spark.createDataFrame(rows, "value string, year string, month string, day string, run_id string"), f"{workdir}/runs", lk.RUN_FOLDER)
+    runs = spark.createDataFrame([("%41",)], "run_id string")
+    assert sorted(r["run_id"] for r in lk.read_bronze(spark, f"{workdir}/runs").collect()) == sorted(row[-1] for row in rows)
+    assert [r["run_id"] for r in lk.read_runs(spark, f"{workdir}/runs", runs).collect()] == ["%41"]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, workdir):
+    prepare_session(spark)
+    rows = spark.range(600).selectExpr("'{}' value", "'2026' year", "'04' month", "'14' day", "cast(id as string) run_id")
+    lk.write_folders(rows, f"{workdir}/runs", lk.RUN_FOLDER)
+    for read in (lk.read_bronze, lk.read_operational):
+        stored = read(spark, f"{workdir}/runs")
+        assert stored.count() == 600 and stored.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        plan = stored.select("run_id")._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<run_id:string>" in plan  # no partition for each run
+
+
 def test_bronze_read_run_prunes_run_folders(spark, data_dir, workdir):
     root = os.path.join(data_dir, "odd")
     df = lake_io.bronze_read_run(spark, root, ["20250701T042000Z"], lake=workdir)
