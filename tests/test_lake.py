@@ -101,6 +101,14 @@ def test_many_small_files_are_read_by_few_tasks(spark, workdir):
         assert "ReadSchema: struct<run_id:string>" in plan  # no partition for each run
 
 
+def test_filters_are_not_prepared_for_each_document(spark, workdir):
+    prepare_session(spark)
+    lk.write_folders(spark.createDataFrame([('{"currency": "eur"}', "r1"), ('{"currency": "usd"}', "r2")], "value string, run_id string"), f"{workdir}/runs", ["run_id"])
+    other = lk.read_bronze(spark, f"{workdir}/runs").where("currency != 'usd'")
+    assert "PushedFilters: []" in other._jdf.queryExecution().executedPlan().toString()
+    assert [r["run_id"] for r in other.collect()] == ["r1"]
+
+
 def test_bronze_read_run_prunes_run_folders(spark, data_dir, workdir):
     root = os.path.join(data_dir, "odd")
     df = lake_io.bronze_read_run(spark, root, ["20250701T042000Z"], lake=workdir)
