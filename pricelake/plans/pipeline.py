@@ -155,7 +155,9 @@ def ingest_replies(spark: SparkSession, lake: Lake, responses: DataFrame) -> Dat
     parsed = ingest.payload_parse(responses)
     runs = checkpointed(ingest.landed_runs(ingest.bronze_envelope(parsed, lake.config.source), lake.config.bronze_prefix))
     led = run_ledger(spark, lake)
-    held = lk.read_runs(spark, lake.bronze, runs.join(led, "run_id", "left_semi"))
+    known = checkpointed(runs.select("run_id", "raw_key").join(led.select("run_id", "raw_s3_key"), "run_id"))
+    days = lk.days_of(known.select("raw_key").union(known.select("raw_s3_key")))
+    held = lk.read_runs(spark, lake.bronze, known, days=days)
     held = held.select("run_id", F.to_timestamp("ingested_at").alias("_held_at"))
     newer = runs.join(held, "run_id", "left").where(F.col("_held_at").isNull() | (F.col("fetched_at") > F.col("_held_at")))
     newer = checkpointed(newer.drop("_held_at"))
